@@ -59,7 +59,7 @@ def iso_date(c: str | Column) -> Column:
     """Trimmed text read strictly as ``yyyy-MM-dd``; invalid dates give null."""
     text = trim_space(c)
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd")
     )
 
 
