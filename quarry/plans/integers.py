@@ -29,7 +29,9 @@ def prime_factor_report(df: DataFrame, column: str = "n") -> DataFrame:
 def distinct_primes(df: DataFrame, column: str = "n") -> DataFrame:
     """Every distinct prime dividing some value of ``column``."""
     lists = factor_lists(df, column)
-    primes = lists.select(F.explode("factors").alias("prime")).where(F.col("prime") > 1)
+    # inline of one-field structs; plain explode of this array runs far slower here
+    as_rows = F.transform("factors", lambda p: F.struct(p.alias("prime")))
+    primes = lists.select(F.inline(as_rows)).where(F.col("prime") > 1)
     return primes.distinct().select(F.col("prime").cast("int"))
 
 
