@@ -1,19 +1,28 @@
 """Elastic-net linear regression: clean, split, fit, score and export.
 
-Fitting uses ``pyspark.ml.regression.LinearRegression`` (distributed
-gradient aggregation); with one feature the fitted slope is
-sign(r) * max(|r| - reg*l1/sy, 0) / (1 + reg*(1-l1)/sy) * sy/sx on standardised
-data, which the tests use as a closed-form check.
+The model is least squares with an elastic-net penalty on standardised
+feature and label, with intercept.  With one feature the minimiser has a
+closed form in the feature's and label's means, population deviations and
+correlation r:
+
+    slope = sign(r) * max(|r| - reg*l1/sy, 0) / (1 + reg*(1-l1)/sy) * sy/sx
+    intercept = mean(label) - slope * mean(X)
+
+so a single-feature fit is one aggregate pass over the data (instead of one
+pass per optimiser iteration).  Several features are fitted with
+``pyspark.ml.regression.LinearRegression``; both give a ``LinearFit`` whose
+predictions are plain column arithmetic.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import finite_double
@@ -28,6 +37,23 @@ SEED = 1
 TRAIN_FRACTION = 0.7
 
 
+@dataclass
+class LinearFit:
+    """Fitted coefficients, intercept and the settings used."""
+
+    features: list[str]
+    coefficients: list[float]
+    intercept: float
+    n_rows: int
+    settings: dict = field(default_factory=dict)
+
+    def prediction(self) -> Column:
+        expr = F.lit(self.intercept)
+        for f, c in zip(self.features, self.coefficients):
+            expr = expr + F.lit(c) * F.col(f)
+        return expr
+
+
 def clean_labelled(df: DataFrame, features: Sequence[str] = ("X",), label: str = "label") -> DataFrame:
     """Rows whose features and label are all non-null; repeats kept."""
     cond = F.col(label).isNotNull()
@@ -36,6 +62,28 @@ def clean_labelled(df: DataFrame, features: Sequence[str] = ("X",), label: str =
     return df.where(cond)
 
 
+def _closed_form(df: DataFrame, x: str, label: str, reg: float, l1_ratio: float) -> tuple[float, float, int]:
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(x).alias("mx"),
+        F.avg(label).alias("my"),
+        F.stddev_pop(x).alias("sx"),
+        F.stddev_pop(label).alias("sy"),
+        F.covar_pop(x, label).alias("cov"),
+    ).first()
+    n = int(row["n"])
+    if n == 0:
+        raise ValueError("no rows to fit")
+    sx, sy = row["sx"] or 0.0, row["sy"] or 0.0
+    if sx == 0.0 or sy == 0.0:
+        slope = 0.0
+    else:
+        r = float(row["cov"]) / (sx * sy)
+        shrunk = max(abs(r) - reg * l1_ratio / sy, 0.0) / (1.0 + reg * (1.0 - l1_ratio) / sy)
+        slope = math.copysign(shrunk, r) * sy / sx
+    return slope, float(row["my"]) - slope * float(row["mx"]), n
+
+
 def fit_linear(
     df: DataFrame,
     features: Sequence[str] = ("X",),
@@ -43,37 +91,32 @@ def fit_linear(
     reg: float = REG_PARAM,
     l1_ratio: float = L1_RATIO,
     max_iter: int = MAX_ITER,
-) -> PipelineModel:
-    """Assemble ``features`` and fit an elastic-net linear model with intercept."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    lr = LinearRegression(
-        featuresCol="_features",
-        labelCol=label,
-        predictionCol="prediction",
-        regParam=reg,
-        elasticNetParam=l1_ratio,
-        maxIter=max_iter,
-        standardization=True,
-        fitIntercept=True,
-    )
-    return Pipeline(stages=[assembler, lr]).fit(df)
-
-
-def linear_stage(model: PipelineModel):
-    return model.stages[-1]
-
-
-def model_parameters(model: PipelineModel) -> DataFrame:
+    use_mllib: bool = False,
+) -> LinearFit:
+    """Fit the elastic-net model; one feature uses the closed form unless ``use_mllib``."""
+    settings = {"regParam": reg, "elasticNetParam": l1_ratio, "maxIter": max_iter, "standardization": True, "fitIntercept": True}
+    features = list(features)
+    if len(features) == 1 and not use_mllib:
+        slope, intercept, n = _closed_form(df, features[0], label, reg, l1_ratio)
+        return LinearFit(features, [slope], intercept, n, {**settings, "solver": "closed form"})
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(df)
+    lr = LinearRegression(featuresCol="_features", labelCol=label, regParam=reg, elasticNetParam=l1_ratio,
+                          maxIter=max_iter, standardization=True, fitIntercept=True)
+    model = lr.fit(assembled)
+    return LinearFit(features, [float(c) for c in model.coefficients], float(model.intercept),
+                     int(model.summary.numInstances), {**settings, "solver": "mllib"})
+
+
+def model_parameters(model: LinearFit) -> DataFrame:
     """One row: ``slope, intercept, n_rows`` (single-feature model)."""
-    lr = linear_stage(model)
     spark = SparkSession.getActiveSession()
-    row = (float(lr.coefficients[0]), float(lr.intercept), int(lr.summary.numInstances))
+    row = (model.coefficients[0], model.intercept, model.n_rows)
     return spark.createDataFrame([row], "slope double, intercept double, n_rows bigint")
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` plus ``prediction``; the assembled vector is dropped."""
-    return model.transform(df).drop("_features")
+def predict(model: LinearFit, df: DataFrame) -> DataFrame:
+    """``df`` plus ``prediction``."""
+    return df.withColumn("prediction", model.prediction())
 
 
 def train_test_split(df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
@@ -81,7 +124,7 @@ def train_test_split(df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int
     return split_flag(df, fraction, seed, "is_train")
 
 
-def test_metrics(model: PipelineModel, test: DataFrame, label: str = "label") -> DataFrame:
+def test_metrics(model: LinearFit, test: DataFrame, label: str = "label") -> DataFrame:
     """RMSE, R^2 and row count of ``model`` on ``test``, in one aggregate pass."""
     scored = predict(model, test)
     err = F.col("prediction") - F.col(label)
@@ -104,7 +147,7 @@ def parse_score_inputs(inputs: DataFrame, column: str = "X") -> DataFrame:
     return parsed.where(F.col(column).isNotNull())
 
 
-def score_csv(model: PipelineModel, inputs: DataFrame, dst: str, sep: str = ",", header: bool = True, column: str = "X") -> DataFrame:
+def score_csv(model: LinearFit, inputs: DataFrame, dst: str, sep: str = ",", header: bool = True, column: str = "X") -> DataFrame:
     """Score feature text and write ``X, prediction`` as CSV to ``dst``.
 
     Fails if ``dst`` already exists.  Returns the written files read back.
@@ -117,11 +160,11 @@ def score_csv(model: PipelineModel, inputs: DataFrame, dst: str, sep: str = ",",
     ).csv(dst)
 
 
-def describe_model(model: PipelineModel) -> None:
+def describe_model(model: LinearFit) -> None:
     """Print the parameter settings and fitted coefficients."""
-    lr = linear_stage(model)
-    print(lr.explainParams())
-    print(f"coefficients {list(lr.coefficients)}, intercept {lr.intercept}")
+    for key, value in model.settings.items():
+        print(f"{key}: {value}")
+    print(f"coefficients {model.coefficients}, intercept {model.intercept}, rows {model.n_rows}")
 
 
 # ---------------------------------------------------------------------------

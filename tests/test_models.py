@@ -144,3 +144,19 @@ def test_clean_points_reasons(spark):
     kept, rejected = clustering.split_clean_points(spark.createDataFrame(rows, "a string, b string, LABEL string"))
     assert sorted(tuple(r) for r in kept.collect()) == [(-0.98484, 9.81266, "fatal"), (0.5, 5.0, "Fatal")]
     assert rejected.count() == 7
+
+
+def test_closed_form_equals_mllib(spark, data_root):
+    for folder in table_dirs(data_root, ("sf0.001", "sf0.01")):
+        clean = regression.clean_labelled(regression.labelled_table(spark, folder))
+        a = regression.fit_linear(clean)
+        b = regression.fit_linear(clean, use_mllib=True)
+        assert a.coefficients[0] == pytest.approx(b.coefficients[0], rel=1e-5)
+        assert a.intercept == pytest.approx(b.intercept, rel=1e-5, abs=1e-6)
+        assert a.n_rows == b.n_rows
+
+
+def test_constant_feature_gives_zero_slope(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0)], "X double, label double")
+    fit = regression.fit_linear(df)
+    assert fit.coefficients == [0.0] and fit.intercept == 3.0
