@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.money import line_amount
 from quarry.operators.upsert import latest_per_key, merge_latest, read_latest_table
 from quarry.sources.delimited import read_order_line_files, with_order_ts
+from quarry.sources.tables import read_table
 
 KEYS = ["ORDERNUMBER", "ORDERLINENUMBER"]
 CLEAN_COLUMNS = [
@@ -77,3 +78,13 @@ def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
     if table is None:
         raise FileNotFoundError(clean_path)
     return table.select(*CLEAN_COLUMNS)
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Rejected rows per drop file and reason: ``SOURCE_FILE, reason, n_rows``."""
+    rejected = with_rejection_reason(lines).where(F.col("reason").isNotNull())
+    return rejected.groupBy("SOURCE_FILE", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def quarantine_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_summary(read_table(spark, folder, "order_lines"))

@@ -28,3 +28,22 @@ FROM cur
 LIVE_ORDER_LINES_INGEST_SQL = _CURRENT + """
 SELECT ORDERNUMBER, ORDERLINENUMBER, order_ts, amount, STATUS, SOURCE_FILE FROM cur
 """
+
+QUARANTINE_SUMMARY_SQL = """
+WITH v AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(ORDERDATE, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+              THEN try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') END AS order_ts
+  FROM order_lines
+), r AS (
+  SELECT SOURCE_FILE,
+         CASE WHEN ORDERNUMBER IS NULL OR ORDERLINENUMBER IS NULL THEN 'missing order or line number'
+              WHEN order_ts IS NULL THEN 'ORDERDATE is not M/d/yyyy H:mm'
+              WHEN QUANTITYORDERED IS NULL THEN 'missing QUANTITYORDERED'
+              WHEN QUANTITYORDERED <= 0 THEN 'QUANTITYORDERED not above 0'
+              WHEN PRICEEACH IS NULL THEN 'missing PRICEEACH'
+              WHEN isnan(PRICEEACH) OR PRICEEACH <= 0 THEN 'PRICEEACH not above 0' END AS reason
+  FROM v
+)
+SELECT SOURCE_FILE, reason, COUNT(*) AS n_rows FROM r WHERE reason IS NOT NULL GROUP BY SOURCE_FILE, reason
+"""

@@ -10,7 +10,7 @@ repeated and re-sent rows included, whatever its STATUS.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import TOTAL_TYPE, line_amount, total
@@ -146,6 +146,31 @@ def approx_line_amount_quantiles(lines: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
+def late_order_lines(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Rows that arrived in a later drop file than their order day suggests.
+
+    Each drop file's typical day is its median order day (bounded-memory
+    ``percentile_approx``).  A file's ``watermark_day`` is the latest typical
+    day among the files before it (SOURCE_FILE order); a row is late when its
+    day is earlier than its file's watermark, and ``lag_days`` is the gap.
+    The per-file table has one row per drop file; the join back to the rows
+    is left to the planner (adaptive execution broadcasts it when small).
+    """
+    dated = with_day_and_amount(lines).where(F.col("day").isNotNull())
+    day_num = F.date_diff("day", F.lit("1970-01-01").cast("date"))
+    per_file = dated.groupBy("SOURCE_FILE").agg(F.percentile_approx(day_num, 0.5, accuracy).alias("_median"))
+    earlier = Window.orderBy("SOURCE_FILE").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_file.select(
+        "SOURCE_FILE",
+        F.date_add(F.lit("1970-01-01").cast("date"), F.max("_median").over(earlier)).alias("watermark_day"),
+    )
+    joined = dated.join(marks, "SOURCE_FILE").where(F.col("day") < F.col("watermark_day"))
+    return joined.select(
+        "ORDERNUMBER", "ORDERLINENUMBER", "SOURCE_FILE", "day", "watermark_day",
+        F.date_diff("watermark_day", "day").alias("lag_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Bindings to a folder of tables / drop files.
 
@@ -187,5 +212,9 @@ def approx_distinct_customers_per_year_job(spark: SparkSession, folder: str) ->
     return approx_distinct_customers_per_year(order_lines_table(spark, folder))
 
 
+def late_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_order_lines(order_lines_table(spark, folder))
+
+
 def approx_line_amount_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_line_amount_quantiles(order_lines_table(spark, folder))

@@ -77,3 +77,15 @@ SELECT ORDERNUMBER, ORDERLINENUMBER, QUANTITYORDERED, PRICEEACH, SALES, ORDERDAT
                  THEN try_strptime(ORDERDATE, '%m/%d/%Y %H:%M') END AS TIMESTAMP) AS order_ts
 FROM order_lines
 """
+
+LATE_ORDER_LINES_SQL = _LINES + """
+, marks AS (
+  SELECT SOURCE_FILE,
+         DATE '1970-01-01' + CAST(max(quantile_disc(day - DATE '1970-01-01', 0.5))
+             OVER (ORDER BY SOURCE_FILE ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS INTEGER) AS watermark_day
+  FROM lines WHERE day IS NOT NULL GROUP BY SOURCE_FILE
+)
+SELECT ORDERNUMBER, ORDERLINENUMBER, SOURCE_FILE, day, watermark_day, CAST(watermark_day - day AS INTEGER) AS lag_days
+FROM lines JOIN marks USING (SOURCE_FILE)
+WHERE day IS NOT NULL AND day < watermark_day
+"""

@@ -106,3 +106,12 @@ def test_approximate_reports_are_close(spark, data_root):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_feed_monitoring_reports_match_sql(spark, data_root):
+    from quarry.plans import ingest, ingest_sql
+
+    for folder in table_dirs(data_root):
+        lines = sales.order_lines_table(spark, folder)
+        assert_same_rows(sales.late_order_lines(lines), sales_sql.LATE_ORDER_LINES_SQL, folder)
+        assert_same_rows(ingest.quarantine_summary(lines), ingest_sql.QUARANTINE_SUMMARY_SQL, folder)
