@@ -66,18 +66,14 @@ def iso_date(c: str | Column) -> Column:
 def order_timestamp(c: str | Column) -> Column:
     """Order date text read strictly as ``M/d/yyyy H:mm`` into timestamp_ntz.
 
-    The fields are taken apart with a regular expression and reassembled with
-    ``try_make_timestamp_ntz``, so the result never depends on the session
-    time zone and impossible dates (``2/30/2003``) give null.
+    The text must have exactly that shape (no padding, no other separators)
+    and name a real date and time (``2/30/2003`` and ``24:00`` give null).
+    The value is parsed as a wall-clock time without time zone, so it never
+    depends on the session time zone; the zone-aware ``try_to_timestamp``
+    only serves as the validity check, since the zone-free parser raises on
+    impossible dates instead of returning null.
     """
     c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ORDER_TIMESTAMP, i).try_cast("int")
-
-    return F.when(
-        c.rlike(ORDER_TIMESTAMP),
-        F.try_make_timestamp_ntz(
-            years=part(3), months=part(1), days=part(2), hours=part(4), mins=part(5), secs=F.lit(0)
-        ),
-    )
+    fmt = F.lit(ORDER_TIMESTAMP_FORMAT)
+    valid = c.rlike(ORDER_TIMESTAMP) & F.try_to_timestamp(c, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(c, fmt))

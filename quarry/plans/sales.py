@@ -29,9 +29,14 @@ def with_day_and_amount(lines: DataFrame) -> DataFrame:
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
-    """``day, total_sales`` for every day that has at least one row."""
-    dated = with_day_and_amount(lines).where(F.col("day").isNotNull())
-    return dated.groupBy("day").agg(total("amount").alias("total_sales"))
+    """``day, total_sales`` for every day that has at least one row.
+
+    Rows without a day are grouped too and their single group is dropped
+    after aggregating: filtering first would make the optimizer evaluate the
+    date parse twice per row (once in the filter, once in the projection).
+    """
+    days = with_day_and_amount(lines).groupBy("day").agg(total("amount").alias("total_sales"))
+    return days.where(F.col("day").isNotNull())
 
 
 def best_selling_days(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -81,12 +86,14 @@ def top_order_amounts(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def monthly_sales_totals(lines: DataFrame) -> DataFrame:
     """Per calendar (year, month) of the order day: total, line count, distinct orders."""
-    dated = with_day_and_amount(lines).where(F.col("day").isNotNull())
-    return dated.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
+    dated = with_day_and_amount(lines)
+    months = dated.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
         total("amount").alias("total_sales"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("ORDERNUMBER").alias("n_orders"),
     )
+    # Rows without a day form one group, dropped after aggregating (see daily_totals).
+    return months.where(F.col("year").isNotNull())
 
 
 def best_day_per_year(lines: DataFrame) -> DataFrame:
@@ -156,9 +163,10 @@ def late_order_lines(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     The per-file table has one row per drop file; the join back to the rows
     is left to the planner (adaptive execution broadcasts it when small).
     """
-    dated = with_day_and_amount(lines).where(F.col("day").isNotNull())
+    dated = with_day_and_amount(lines)
     day_num = F.date_diff("day", F.lit("1970-01-01").cast("date"))
     per_file = dated.groupBy("SOURCE_FILE").agg(F.percentile_approx(day_num, 0.5, accuracy).alias("_median"))
+    # Rows without a day fail the join condition below, so they need no filter.
     earlier = Window.orderBy("SOURCE_FILE").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_file.select(
         "SOURCE_FILE",

@@ -34,11 +34,10 @@ def start_best_selling_days(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep ``day, total_sales, rank`` for the best ``k`` days at ``out_path``."""
-    dated = with_day_and_amount(lines).where(F.col("day").isNotNull())
-    days = dated.groupBy("day").agg(total("amount").alias("total_sales"))
+    days = with_day_and_amount(lines).groupBy("day").agg(total("amount").alias("total_sales"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_k(batch, [F.col("total_sales").desc(), F.col("day").asc()], k)
+        ranked = top_k(batch.where(F.col("day").isNotNull()), [F.col("total_sales").desc(), F.col("day").asc()], k)
         ranked.select("day", "total_sales", F.col("rank").cast("int")).write.mode("overwrite").parquet(out_path)
 
     writer = stream_writer(days, name, checkpoint, "complete").foreachBatch(publish)
