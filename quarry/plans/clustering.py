@@ -71,6 +71,11 @@ class Clustering:
         return F.element_at(F.array(*[F.lit(v) for v in new_of_old]), F.col("_cluster") + 1)
 
 
+def feature_columns(df: DataFrame, label: str = "LABEL") -> list[str]:
+    """Every column except the label, for tables whose other columns are all features."""
+    return [c for c in df.columns if c != label]
+
+
 def kmeans_pipeline(features: Sequence[str], k: int, seed: int = SEED, max_iter: int = MAX_ITER, scale: bool = True) -> Pipeline:
     stages = [VectorAssembler(inputCols=list(features), outputCol="_raw")]
     if scale:

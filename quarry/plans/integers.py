@@ -42,6 +42,17 @@ def squared_norms(df: DataFrame, id_col: str = "vec_id", values: str = "vals") -
     )
 
 
+def integer_ranges(spark: SparkSession, ranges: list[tuple[int, int]], column: str = "n") -> DataFrame:
+    """Integers of several inclusive ranges as one distributed column (empty ranges skipped)."""
+    parts = [spark.range(lo, hi + 1).select(F.col("id").cast("int").alias(column)) for lo, hi in ranges if hi >= lo]
+    if not parts:
+        return spark.createDataFrame([], f"{column} int")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Bindings to a folder of tables.
 

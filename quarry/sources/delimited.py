@@ -87,6 +87,14 @@ def read_delimited(
     return reader.csv(path)
 
 
+def write_delimited(df: DataFrame, path: str, *, sep: str = ",", header: bool = True, **options: str) -> None:
+    """Write ``df`` as delimited text; fails if ``path`` already exists."""
+    writer = df.write.mode("errorifexists").option("sep", sep).option("header", str(header).lower())
+    for key, value in options.items():
+        writer = writer.option(key, value)
+    writer.csv(path)
+
+
 def read_order_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Every row of the drop files under ``path`` with its parsed ``order_ts``.
 
