@@ -8,8 +8,9 @@ k rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,3 +36,36 @@ def best_per_group(df: DataFrame, keys: Sequence[str], value: Column, tiebreak:
     ranked = F.min(F.struct((-value).alias("_neg"), tiebreak.alias("_tie"), *[F.col(c) for c in cols]))
     picked = df.groupBy(*keys).agg(ranked.alias("_best"))
     return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
+
+
+def _local_distinct_top(columns: list[str], ascending: list[bool], k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = None
+        for batch in batches:
+            both = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            best = both.drop_duplicates().sort_values(columns, ascending=ascending, kind="mergesort").head(k)
+        if best is not None:
+            yield best
+
+    return run
+
+
+def top_k_distinct(df: DataFrame, order: Sequence[tuple[str, bool]], k: int, rank_col: str = "rank") -> DataFrame:
+    """The ``k`` best distinct rows of ``df`` (integer columns only) with a rank.
+
+    ``order`` lists ``(column, ascending)`` pairs covering every column, so it
+    is a total order on distinct rows.  Each task keeps only its own k best
+    distinct rows (a set's k best distinct rows are always among the union of
+    its parts' k best), so at most k rows per task are shuffled instead of
+    every distinct row.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    names = [c for c, _ in order]
+    if sorted(names) != sorted(df.columns):
+        raise ValueError("order must cover every column exactly once")
+    local = df.select(*names).mapInPandas(
+        _local_distinct_top(names, [asc for _, asc in order], k), df.select(*names).schema
+    )
+    spark_order = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    return top_k(local.distinct(), spark_order, k, rank_col).select(*df.columns, rank_col)

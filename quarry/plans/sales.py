@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import TOTAL_TYPE, line_amount, total
-from quarry.operators.topk import best_per_group, top_k
+from quarry.operators.topk import best_per_group, top_k, top_k_distinct
 from quarry.sources.delimited import read_order_line_files, with_order_ts
 from quarry.sources.tables import read_table
 
@@ -78,10 +78,17 @@ def distinct_order_amounts(lines: DataFrame) -> DataFrame:
 
 
 def top_order_amounts(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest distinct (order, line amount) pairs; ties to the smaller order."""
-    pairs = distinct_order_amounts(lines)
-    ranked = top_k(pairs, [F.col("amount").desc(), F.col("ORDERNUMBER").asc()], k)
-    return ranked.select("ORDERNUMBER", "amount", F.col("rank").cast("int"))
+    """The ``k`` highest distinct (order, line amount) pairs; ties to the smaller order.
+
+    Amounts are handled as whole cents so each task can keep just its own k
+    best distinct pairs; only those are shuffled, never every distinct pair.
+    """
+    priced = with_day_and_amount(lines).where(F.col("amount").isNotNull())
+    cents = priced.select("ORDERNUMBER", (F.col("amount") * 100).cast("bigint").alias("cents"))
+    ranked = top_k_distinct(cents, [("cents", False), ("ORDERNUMBER", True)], k)
+    return ranked.select(
+        "ORDERNUMBER", (F.col("cents").cast(TOTAL_TYPE) / 100).cast(TOTAL_TYPE).alias("amount"), F.col("rank").cast("int")
+    )
 
 
 def monthly_sales_totals(lines: DataFrame) -> DataFrame:

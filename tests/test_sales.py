@@ -115,3 +115,17 @@ def test_feed_monitoring_reports_match_sql(spark, data_root):
         lines = sales.order_lines_table(spark, folder)
         assert_same_rows(sales.late_order_lines(lines), sales_sql.LATE_ORDER_LINES_SQL, folder)
         assert_same_rows(ingest.quarantine_summary(lines), ingest_sql.QUARANTINE_SUMMARY_SQL, folder)
+
+
+def test_top_k_distinct_against_brute_force(spark):
+    import random
+
+    from quarry.operators.topk import top_k_distinct
+
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 30), rng.choice([100, 250, 999, 5000, 5000, 7])) for _ in range(3000)]
+    rows += [(1, 5000)] * 2000  # one pair repeated many times
+    df = spark.createDataFrame(rows, "o bigint, cents bigint").repartition(7)
+    got = [tuple(r) for r in top_k_distinct(df, [("cents", False), ("o", True)], 10).collect()]
+    want = sorted(set(rows), key=lambda r: (-r[1], r[0]))[:10]
+    assert got == [(o, c, i + 1) for i, (o, c) in enumerate(want)]
