@@ -11,32 +11,44 @@ from pyspark.sql import functions as F
 
 # Exponents above 31 cannot divide a 32-bit integer.
 MAX_EXPONENT = 31
+# Every composite 32-bit integer has a prime factor at most floor(sqrt(2^31 - 1)).
+TRIAL_LIMIT = 46340
+
+
+def primes_up_to(limit: int) -> list[int]:
+    """Primes up to ``limit`` by the sieve of Eratosthenes."""
+    sieve = bytearray([1]) * (limit + 1)
+    sieve[:2] = b"\x00\x00"
+    for p in range(2, int(limit**0.5) + 1):
+        if sieve[p]:
+            sieve[p * p :: p] = bytearray(len(sieve[p * p :: p]))
+    return [i for i, is_prime in enumerate(sieve) if is_prime]
 
 
 def with_prime_factors(df: DataFrame, column: str, out: str = "factors") -> DataFrame:
     """Add ``out``: ascending prime factors of ``column`` with repeats (``array<bigint>``).
 
-    Trial division by 2 and the odd numbers up to floor(sqrt(n)) finds the
-    divisors up to the square root; the primes among them are those with no
-    smaller divisor in the list.  Each prime's exponent is the number of its
-    powers that divide n, and what is left after dividing them out is either 1
-    or one prime above sqrt(n).  Values below 2 give ``[1]``; null gives null.
-    Meant for 32-bit inputs (at most about 23,000 candidates per value).
+    Trial division by the primes up to sqrt(n), taken from a fixed table of
+    the 4,792 primes below 46,341, finds the prime factors up to the square
+    root.  Each one's exponent is the number of its powers that divide n, and
+    what is left after dividing them out is either 1 or one prime above
+    sqrt(n).  Values below 2 give ``[1]``; null gives null.  Meant for 32-bit
+    inputs; larger values would need primes beyond the table.
 
     The steps are separate projections so that each intermediate array is
     computed once per row and then referenced, not re-evaluated.
     """
     x = F.col("_x")
-    bound = F.floor(F.sqrt(x)).cast("bigint")
-    odd = F.when(bound >= 3, F.sequence(F.lit(3).cast("bigint"), bound, F.lit(2).cast("bigint"))).otherwise(
-        F.array().cast("array<bigint>")
+    table = F.expr("array(" + ",".join(map(str, primes_up_to(TRIAL_LIMIT))) + ")").cast("array<bigint>")
+    # Only the primes up to sqrt(n) can divide below the root; pi(s) < 1.25506 s / ln s
+    # (Rosser and Schoenfeld) bounds how many of them there are, so a prefix suffices.
+    root = F.floor(F.sqrt(x.cast("double")))
+    bound = F.when(root < 2, F.lit(0)).otherwise(
+        F.least(F.lit(4792), F.ceil(F.lit(1.25506) * root / F.log(root)).cast("int") + 1)
     )
-    candidates = F.concat(F.array(F.lit(2).cast("bigint")), odd)
+    candidates = F.when(bound > 0, F.slice(table, F.lit(1), bound)).otherwise(F.array().cast("array<bigint>"))
     step1 = df.withColumn("_x", F.col(column).cast("bigint")).withColumn(
-        "_div", F.filter(candidates, lambda d: ((x % d) == 0) & (d * d <= x))
-    )
-    step2 = step1.withColumn(
-        "_primes", F.filter("_div", lambda d: ~F.exists("_div", lambda e: (e < d) & ((d % e) == 0)))
+        "_primes", F.filter(candidates, lambda p: (p * p <= x) & ((x % p) == 0))
     )
 
     def exponent(p: Column) -> Column:
@@ -45,13 +57,13 @@ def with_prime_factors(df: DataFrame, column: str, out: str = "factors") -> Data
             F.filter(powers, lambda k: (F.pow(p, k) <= x) & ((x % F.pow(p, k).try_cast("bigint")) == 0))
         )
 
-    step3 = step2.withColumn("_pe", F.transform("_primes", lambda p: F.struct(p.alias("p"), exponent(p).alias("e"))))
+    step3 = step1.withColumn("_pe", F.transform("_primes", lambda p: F.struct(p.alias("p"), exponent(p).alias("e"))))
     step4 = step3.withColumn(
         "_rest", F.aggregate("_pe", x, lambda acc, pe: (acc / F.pow(pe["p"], pe["e"])).cast("bigint"))
     ).withColumn("_rep", F.flatten(F.transform("_pe", lambda pe: F.array_repeat(pe["p"], pe["e"]))))
     factors = F.when(F.col("_rest") > 1, F.concat("_rep", F.array("_rest"))).otherwise(F.col("_rep"))
     result = F.when(x.isNull(), F.lit(None)).when(x < 2, F.array(F.lit(1).cast("bigint"))).otherwise(factors)
-    return step4.withColumn(out, result).drop("_x", "_div", "_primes", "_pe", "_rest", "_rep")
+    return step4.withColumn(out, result).drop("_x", "_primes", "_pe", "_rest", "_rep")
 
 
 def squared_norm(values: str | Column) -> Column:

@@ -49,3 +49,12 @@ def test_squared_norms_edge_cases(spark):
     df = spark.createDataFrame([(1, [1, 2, 3]), (2, []), (3, None), (4, [None, None]), (5, [46340, -46340, None])], "vec_id bigint, vals array<int>")
     got = {r["vec_id"]: (r["sq_norm"], r["n_values"]) for r in integers.squared_norms(df).collect()}
     assert got == {1: (14, 3), 2: (0, 0), 3: (None, None), 4: (0, 0), 5: (2 * 46340**2, 2)}
+
+
+def test_prime_table_by_brute_force():
+    from quarry.functions.numbers import TRIAL_LIMIT, primes_up_to
+
+    primes = primes_up_to(TRIAL_LIMIT)
+    assert len(primes) == 4792 and primes[:5] == [2, 3, 5, 7, 11] and primes[-1] == 46337
+    assert primes_up_to(100) == [p for p in range(2, 101) if is_prime(p)]
+    assert TRIAL_LIMIT ** 2 <= 2**31 - 1 < (TRIAL_LIMIT + 1) ** 2
