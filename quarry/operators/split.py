@@ -1,4 +1,4 @@
-"""Repeatable train/test split with an exact training share.
+"""Repeatable train/test splits with an exact training share.
 
 ``randomSplit`` gives a share that wanders with sample size and depends on
 how the input happens to be partitioned.  Here the input is checkpointed
@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
@@ -42,16 +44,15 @@ def split_flag(df: DataFrame, fraction: float = 0.7, seed: int = 1, flag: str =
         raise ValueError("fraction must lie in [0, 1]")
     spark = df.sparkSession
     checkpoint_root(spark)
-    fixed = df.checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = {r["pid"]: r["n"] for r in fixed.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The partition number is stored with the rows (see stratified_split_flag).
+    fixed = df.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = {r["_pid"]: r["n"] for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = _quotas(counts, fraction)
     quotas = spark.createDataFrame([(p, q) for p, q in quota.items()], "_pid int, _quota bigint")
-    cols = [F.col(c) for c in fixed.columns]
+    cols = [F.col(c) for c in df.columns]
     ordered = (
-        fixed.withColumn("_pid", pid)
-        .withColumn("_u", F.xxhash64(F.lit(seed), *cols))
-        .sortWithinPartitions("_u", *fixed.columns)
+        fixed.withColumn("_u", F.xxhash64(F.lit(seed), *cols))
+        .sortWithinPartitions("_u", *df.columns)
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )
     # One quota per partition: the broadcast side is bounded by the partition count.
@@ -59,3 +60,87 @@ def split_flag(df: DataFrame, fraction: float = 0.7, seed: int = 1, flag: str =
     return flagged.withColumn(flag, F.col("_idx") < F.coalesce(F.col("_quota"), F.lit(0))).drop(
         "_pid", "_u", "_idx", "_quota"
     )
+
+
+def _stratified_pick(fraction: float, quota: dict[int, int], spread_by: str, flag: str, block: int, seed: int):
+    def run(batches):
+        pending = None
+        target = None
+        taken = 0
+        index = 0  # block number within the partition
+
+        def choose(rows: pd.DataFrame, train: int, b: int) -> pd.DataFrame:
+            n = len(rows)
+            ranks = rows[spread_by].rank(method="first", na_option="top").to_numpy().astype(int) - 1
+            n_test = n - train
+            phase = 0.35 if (b + seed) % 2 == 0 else 0.65
+            test_ranks = {int((i + phase) * n / n_test) for i in range(n_test)} if n_test else set()
+            out = rows.copy()
+            out[flag] = [int(r) not in test_ranks for r in ranks]
+            return out
+
+        for batch in batches:
+            if target is None and len(batch):
+                target = quota.get(int(batch["_pid"].iloc[0]), 0)
+            pending = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            full = len(pending) // block * block
+            if not full:
+                continue
+            done = []
+            for start in range(0, full, block):
+                rows = pending.iloc[start:start + block]
+                want = int(math.floor(fraction * block * (index + 1) + 0.5)) - int(math.floor(fraction * block * index + 0.5))
+                want = max(0, min(want, target - taken))
+                done.append(choose(rows, want, index))
+                taken += want
+                index += 1
+            yield pd.concat(done, ignore_index=True)
+            pending = pending.iloc[full:].reset_index(drop=True)
+        if pending is not None and len(pending):
+            yield choose(pending, max(0, min(len(pending), (target or 0) - taken)), index)
+
+    return run
+
+
+def stratified_split_flag(
+    df: DataFrame,
+    sort_by: str,
+    spread_by: str,
+    fraction: float = 0.7,
+    seed: int = 1,
+    flag: str = "is_train",
+    block: int = 10,
+) -> DataFrame:
+    """Every row once with ``flag``; round(fraction x n) training rows that follow
+    the data's shape.
+
+    Rows are spread over tasks by a seeded hash of their content, sorted by
+    ``sort_by`` within each task, and cut into consecutive blocks of
+    ``block`` rows.  In each
+    block the test rows are spread evenly over the ranks of ``spread_by``
+    (alternating between two offsets so neither end is favoured), so the
+    training part has nearly the same distribution of both columns as the
+    whole table.  A model fitted on it therefore stays close to one fitted on
+    everything, which a plain random split only achieves for large tables.
+    Per-partition quotas keep the total share exact; only one count per
+    partition reaches the driver.  The split depends only on the rows, not on
+    their order or partitioning, so the same seed and input give the same
+    split.  Copies of one row share a task; tasks stream their rows in blocks,
+    so even a very large group of copies needs no more memory than one batch.
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    cols = [F.col(c) for c in df.columns]
+    keyed = df.withColumn("_u", F.xxhash64(F.lit(seed), *cols))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = keyed.repartition(parts, "_u").sortWithinPartitions(sort_by, spread_by, "_u")
+    # The partition number is stored with the rows: a task's own id changes when the result is
+    # combined with other plans (a union renumbers partitions).
+    fixed = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    counts = {r["_pid"]: r["n"] for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    quota = _quotas(counts, fraction)
+    schema = T.StructType([*fixed.schema.fields, T.StructField(flag, T.BooleanType(), False)])
+    picked = fixed.mapInPandas(_stratified_pick(fraction, quota, spread_by, flag, block, seed), schema)
+    return picked.drop("_u", "_pid")

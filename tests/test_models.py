@@ -160,3 +160,14 @@ def test_constant_feature_gives_zero_slope(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0)], "X double, label double")
     fit = regression.fit_linear(df)
     assert fit.coefficients == [0.0] and fit.intercept == 3.0
+
+
+def test_hash_split_is_exact_inside_a_union(spark, data_root):
+    from quarry.operators.split import split_flag
+
+    df = regression.labelled_table(spark, table_dirs(data_root, ("sf0.01",))[0]).repartition(6)
+    a, b = split_flag(df, 0.7, 1), split_flag(df, 0.7, 1)
+    n = df.count()
+    both = a.unionByName(b)
+    assert both.where("is_train").count() == 2 * math.floor(0.7 * n + 0.5)
+    assert a.exceptAll(b).count() == 0
