@@ -4,8 +4,8 @@
 it runs with partial aggregation (a key re-sent a million times is combined
 inside each task before the shuffle) and breaks every tie deterministically.
 
-``merge_latest`` upserts into a Parquet folder partitioned by a hash bucket of
-the key: only buckets that receive updates are read, merged and rewritten
+``merge_latest`` upserts into a Parquet folder partitioned by a bucket of the
+key: only buckets that receive updates are read, merged and rewritten
 (dynamic partition overwrite), so a small batch does not rewrite a large
 table.  Merging is idempotent: merging the same rows again, or a superset of
 earlier input, gives the same table as one merge over everything.
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
@@ -42,10 +42,25 @@ def read_latest_table(spark, path: str) -> DataFrame | None:
         raise
 
 
-def merge_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 64) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path``, latest row per key winning."""
+def merge_latest(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    buckets: int = 64,
+    bucket: Column | None = None,
+) -> None:
+    """Upsert ``updates`` into the Parquet table at ``path``, latest row per key winning.
+
+    Rows are laid out by ``bucket`` (an int expression of the keys) or, by
+    default, by a hash of the keys into ``buckets`` buckets.  A layout that
+    follows how keys arrive (e.g. ranges of increasing order numbers) lets a
+    batch touch only a few buckets.
+    """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    if bucket is None:
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    bucket = bucket.cast("int")
     staged = updates.withColumn(BUCKET, bucket)
     current = None
     try:

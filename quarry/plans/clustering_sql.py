@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the point jobs that have an exact answer."""
+"""Equivalent SQL (DuckDB dialect) for the point jobs that have an exact answer."""
 
 ENCODE_LABEL_SQL = """
 SELECT a, b, LABEL, CAST(CASE WHEN LABEL = 'Fatal' THEN 0 ELSE 1 END AS INTEGER) AS label_code FROM points2d

@@ -6,6 +6,11 @@ quarantine table with a reason, partitioned by drop file; rewriting a drop
 file's partition on every run makes re-runs harmless.  Valid rows are merged
 into the clean table keyed by (ORDERNUMBER, ORDERLINENUMBER); a line re-sent
 in a later drop file (greater SOURCE_FILE) replaces the earlier one.
+
+The clean table is laid out in ranges of ``orders_per_bucket`` order numbers.
+Order numbers grow as orders are placed, so a drop file mostly touches the
+newest range plus the few older ranges of its re-sent or late lines; only
+those ranges are rewritten.
 """
 
 from __future__ import annotations
@@ -54,7 +59,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(clean_rows(with_rejection_reason(lines)), KEYS, ["SOURCE_FILE"])
 
 
-def ingest_batch(lines: DataFrame, clean_path: str, quarantine_path: str, buckets: int = 64) -> None:
+ORDERS_PER_BUCKET = 100_000
+
+
+def order_range_bucket(orders_per_bucket: int = ORDERS_PER_BUCKET):
+    return F.floor(F.col("ORDERNUMBER") / F.lit(orders_per_bucket))
+
+
+def ingest_batch(lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET) -> None:
     """Quarantine the invalid rows of ``lines`` and upsert the valid ones."""
     checked = with_rejection_reason(lines)
     rejected = checked.where(F.col("reason").isNotNull())
@@ -64,12 +76,14 @@ def ingest_batch(lines: DataFrame, clean_path: str, quarantine_path: str, bucket
         .partitionBy("SOURCE_FILE")
         .parquet(quarantine_path)
     )
-    merge_latest(clean_rows(checked), clean_path, KEYS, ["SOURCE_FILE"], buckets)
+    merge_latest(clean_rows(checked), clean_path, KEYS, ["SOURCE_FILE"], bucket=order_range_bucket(orders_per_bucket))
 
 
-def ingest_order_line_files(spark: SparkSession, drop_folder: str, clean_path: str, quarantine_path: str, buckets: int = 64) -> DataFrame:
+def ingest_order_line_files(
+    spark: SparkSession, drop_folder: str, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET
+) -> DataFrame:
     """Load every drop file under ``drop_folder``; returns the clean table."""
-    ingest_batch(read_order_line_files(spark, drop_folder), clean_path, quarantine_path, buckets)
+    ingest_batch(read_order_line_files(spark, drop_folder), clean_path, quarantine_path, orders_per_bucket)
     return read_clean_table(spark, clean_path)
 
 

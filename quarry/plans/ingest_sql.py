@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-line ingest, over ``order_lines``."""
+"""Equivalent SQL (DuckDB dialect) for the order-line ingest, over ``order_lines``."""
 
 # Valid rows: strict M/d/yyyy H:mm date, quantity and price present and above 0.
 # Per (ORDERNUMBER, ORDERLINENUMBER) the row from the greatest SOURCE_FILE wins.

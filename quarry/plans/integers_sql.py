@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for integer jobs over ``factor_inputs`` and ``int_vectors``."""
+"""Equivalent SQL (DuckDB dialect) for integer jobs over ``factor_inputs`` and ``int_vectors``."""
 
 # Trial division as a recursive walk: divide out d while it divides, else try d + 1
 # until d * d exceeds what is left; a remainder above 1 is the last prime.

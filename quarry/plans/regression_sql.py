@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the linear model, over ``labelled_points`` and ``score_inputs``.
+"""Equivalent SQL (DuckDB dialect) for the linear model, over ``labelled_points`` and ``score_inputs``.
 
 With one feature the elastic-net fit on standardised data has a closed form:
 slope = sign(r) * max(|r| - reg*l1/sy, 0) / (1 + reg*(1-l1)/sy) * sy/sx and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for revenue reports, over a view ``revenue_entries``."""
+"""Equivalent SQL (DuckDB dialect) for revenue reports, over a view ``revenue_entries``."""
 
 LEDGER_YEAR_TOTALS_SQL = """
 SELECT source, year, CAST(COALESCE(SUM(euros), 0) AS BIGINT) AS total_euros, COUNT(*) AS n_entries

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order-line reports.
+"""Equivalent SQL (DuckDB dialect) for the order-line reports.
 
 Each constant states, over a view named ``order_lines``, what the matching
 function in ``quarry.plans.sales`` returns; the tests compare the two.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for corpus jobs, over a view ``text_lines``."""
+"""Equivalent SQL (DuckDB dialect) for corpus jobs, over a view ``text_lines``."""
 
 # Words of each line: none for a line of only spaces, else the line without
 # trailing spaces split at every single space.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weather reports, over a view ``weather_obs``."""
+"""Equivalent SQL (DuckDB dialect) for the weather reports, over a view ``weather_obs``."""
 
 # Weather rows typed: trimmed plain decimals, strict yyyy-MM-dd dates.
 _TYPED = r"""

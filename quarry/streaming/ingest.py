@@ -2,7 +2,7 @@
 
 Each micro-batch holds whole drop files.  Its invalid rows overwrite their
 drop file's quarantine partition and its valid rows are merged into the
-bucketed clean table (see ``quarry.operators.upsert``); both steps give the
+clean table laid out by order-number range (see ``quarry.plans.ingest``); both steps give the
 same result when a batch is replayed, so together with the source checkpoint
 the clean table is exactly-once.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.ingest import ingest_batch
+from quarry.plans.ingest import ORDERS_PER_BUCKET, ingest_batch
 from quarry.streaming.runner import stream_writer, with_trigger
 
 
@@ -21,13 +21,13 @@ def start_order_line_ingest(
     clean_path: str,
     quarantine_path: str,
     checkpoint: str,
-    buckets: int = 64,
+    orders_per_bucket: int = ORDERS_PER_BUCKET,
     name: str = "order_line_ingest",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, clean_path, quarantine_path, buckets)
+        ingest_batch(batch, clean_path, quarantine_path, orders_per_bucket)
 
     writer = stream_writer(lines, name, checkpoint, "append").foreachBatch(load)
     return with_trigger(writer, available_now, processing_time).start()

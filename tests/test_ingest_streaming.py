@@ -43,10 +43,10 @@ def test_ingest_is_idempotent_and_matches_sql(spark, data_root, tmp_path):
         files = write_drop_files(spark, folder, base + "-drops")
         landing, clean, quarantine = base + "-landing", base + "-clean", base + "-quarantine"
         land(files[: len(files) // 2], landing)
-        ingest.ingest_order_line_files(spark, landing, clean, quarantine, buckets=4)
+        ingest.ingest_order_line_files(spark, landing, clean, quarantine, orders_per_bucket=500)
         land(files[len(files) // 2:], landing)
-        ingest.ingest_order_line_files(spark, landing, clean, quarantine, buckets=4)
-        again = ingest.ingest_order_line_files(spark, landing, clean, quarantine, buckets=4)
+        ingest.ingest_order_line_files(spark, landing, clean, quarantine, orders_per_bucket=500)
+        again = ingest.ingest_order_line_files(spark, landing, clean, quarantine, orders_per_bucket=500)
         assert_same_rows(again, ingest_sql.ORDER_LINES_INGEST_SQL, folder)
         one_pass = ingest.current_lines(sales.order_lines_table(spark, folder))
         assert again.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(again).count() == 0
@@ -79,7 +79,7 @@ def test_streams_end_equal_to_batch(spark, data_root, tmp_path):
     assert sorted(latest_snapshot(spark, out).select("ORDERNUMBER", "amount", "rank").collect()) == sorted(sales.top_order_amounts(lines).collect())
 
     clean, quarantine, ckpt = base + "/clean", base + "/quarantine", base + "/ingest-ckpt"
-    run_waves(files, base + "/land3", lambda l: start_order_line_ingest(order_line_stream(spark, l, 2), clean, quarantine, ckpt, buckets=4, name="t_ingest"))
+    run_waves(files, base + "/land3", lambda l: start_order_line_ingest(order_line_stream(spark, l, 2), clean, quarantine, ckpt, orders_per_bucket=500, name="t_ingest"))
     got = ingest.read_clean_table(spark, clean)
     want = ingest.current_lines(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -108,3 +108,17 @@ def test_count_streams_end_equal_to_batch(spark, data_root, tmp_path):
     want = revenue.period_totals(revenue.revenue_table(spark, folder))
     got = spark.read.parquet(out)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from quarry.operators.upsert import merge_latest, read_latest_table
+
+    path = str(tmp_path / "table")
+    schema = "k bigint, v string, src string"
+    bucket = F.floor(F.col("k") / 10)
+    merge_latest(spark.createDataFrame([(1, "a", "f1"), (2, "b", "f1"), (15, "c", "f1")], schema), path, ["k"], ["src"], bucket=bucket)
+    untouched = sorted(os.listdir(os.path.join(path, "_bucket=1")))
+    merge_latest(spark.createDataFrame([(2, "b2", "f2"), (3, "d", "f2"), (2, "old", "f0")], schema), path, ["k"], ["src"], bucket=bucket)
+    assert sorted(os.listdir(os.path.join(path, "_bucket=1"))) == untouched
+    got = sorted(tuple(r) for r in read_latest_table(spark, path).collect())
+    assert got == [(1, "a", "f1"), (2, "b2", "f2"), (3, "d", "f2"), (15, "c", "f1")]
