@@ -49,13 +49,16 @@ def merge_latest(
     order: Sequence[str],
     buckets: int = 64,
     bucket: Column | None = None,
+    spread: int = 16,
 ) -> None:
     """Upsert ``updates`` into the Parquet table at ``path``, latest row per key winning.
 
     Rows are laid out by ``bucket`` (an int expression of the keys) or, by
     default, by a hash of the keys into ``buckets`` buckets.  A layout that
     follows how keys arrive (e.g. ranges of increasing order numbers) lets a
-    batch touch only a few buckets.
+    batch touch only a few buckets.  Each bucket's rows are spread over up to
+    ``spread`` tasks (by a hash of the key), so even a bucket holding a large
+    share of the table is merged and written in parallel.
     """
     spark = updates.sparkSession
     if bucket is None:
@@ -75,9 +78,10 @@ def merge_latest(
             return
         existing = current.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
         staged = existing.unionByName(staged)
-    # Clustering by bucket first lets the aggregate reuse that partitioning and
-    # leaves one file per bucket; keys are nearly unique, so no bucket is hot.
-    merged = latest_per_key(staged.repartition(BUCKET), [*keys, BUCKET], order)
+    # `_part` depends only on the key, so grouping by it as well changes no group but lets the
+    # aggregate reuse the (bucket, part) partitioning: one shuffle, at most `spread` files per bucket.
+    parted = staged.withColumn("_part", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread)).cast("int"))
+    merged = latest_per_key(parted.repartition(BUCKET, "_part"), [*keys, BUCKET, "_part"], order).drop("_part")
     if current is not None:
         # Cut the lineage so the overwrite below does not read the files it replaces.
         checkpoint_root(spark)
