@@ -25,7 +25,7 @@ def start_word_counts(
     out_path: str,
     checkpoint: str,
     buckets: int = 64,
-    name: str = "word_counts",
+    name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -49,7 +49,7 @@ def start_yearly_totals(
     entries: DataFrame,
     out_path: str,
     checkpoint: str,
-    name: str = "yearly_totals",
+    name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

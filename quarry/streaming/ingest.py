@@ -22,7 +22,7 @@ def start_order_line_ingest(
     quarantine_path: str,
     checkpoint: str,
     orders_per_bucket: int = ORDERS_PER_BUCKET,
-    name: str = "order_line_ingest",
+    name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

@@ -29,16 +29,22 @@ def start_best_selling_days(
     out_path: str,
     checkpoint: str,
     k: int = 10,
-    name: str = "best_selling_days",
+    name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    show_each_batch: bool = False,
 ) -> StreamingQuery:
-    """Keep ``day, total_sales, rank`` for the best ``k`` days at ``out_path``."""
+    """Keep ``day, total_sales, rank`` for the best ``k`` days at ``out_path``
+    (and print it after every batch when ``show_each_batch``)."""
     days = with_day_and_amount(lines).groupBy("day").agg(total("amount").alias("total_sales"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranked = top_k(batch.where(F.col("day").isNotNull()), [F.col("total_sales").desc(), F.col("day").asc()], k)
-        ranked.select("day", "total_sales", F.col("rank").cast("int")).write.mode("overwrite").parquet(out_path)
+        board = ranked.select("day", "total_sales", F.col("rank").cast("int"))
+        board.write.mode("overwrite").parquet(out_path)
+        if show_each_batch:
+            print(f"batch {batch_id}")
+            board.sparkSession.read.parquet(out_path).orderBy("rank").show(k, truncate=False)
 
     writer = stream_writer(days, name, checkpoint, "complete").foreachBatch(publish)
     return with_trigger(writer, available_now, processing_time).start()
@@ -72,7 +78,7 @@ def start_top_order_amounts(
     out_path: str,
     checkpoint: str,
     k: int = 10,
-    name: str = "top_order_amounts",
+    name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:

@@ -26,5 +26,8 @@ def run_to_end(query: StreamingQuery, timeout_s: float = 600.0) -> StreamingQuer
     return query
 
 
-def stream_writer(df: DataFrame, name: str, checkpoint: str, mode: str) -> DataStreamWriter:
-    return df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
+def stream_writer(df: DataFrame, name: str | None, checkpoint: str, mode: str) -> DataStreamWriter:
+    """A writer with output mode and checkpoint; named only when ``name`` is given
+    (names must be unique among the session's active queries)."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return writer.queryName(name) if name else writer

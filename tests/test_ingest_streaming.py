@@ -71,11 +71,11 @@ def test_streams_end_equal_to_batch(spark, data_root, tmp_path):
     lines = sales.order_lines_table(spark, folder)
 
     out, ckpt = base + "/best", base + "/best-ckpt"
-    run_waves(files, base + "/land1", lambda l: start_best_selling_days(order_line_stream(spark, l, 2), out, ckpt, name="t_best"))
+    run_waves(files, base + "/land1", lambda l: start_best_selling_days(order_line_stream(spark, l, 2), out, ckpt, show_each_batch=True))
     assert sorted(read_leaderboard(spark, out).collect()) == sorted(sales.best_selling_days(lines).collect())
 
     out, ckpt = base + "/top", base + "/top-ckpt"
-    run_waves(files, base + "/land2", lambda l: start_top_order_amounts(order_line_stream(spark, l, 2), out, ckpt, name="t_top"))
+    run_waves(files, base + "/land2", lambda l: start_top_order_amounts(order_line_stream(spark, l, 2), out, ckpt))
     assert sorted(latest_snapshot(spark, out).select("ORDERNUMBER", "amount", "rank").collect()) == sorted(sales.top_order_amounts(lines).collect())
 
     clean, quarantine, ckpt = base + "/clean", base + "/quarantine", base + "/ingest-ckpt"
