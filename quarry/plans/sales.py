@@ -71,12 +71,6 @@ def top_order_lines(lines: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def distinct_order_amounts(lines: DataFrame) -> DataFrame:
-    """Distinct ``(ORDERNUMBER, amount)`` pairs with a non-null amount."""
-    priced = with_day_and_amount(lines).where(F.col("amount").isNotNull())
-    return priced.select("ORDERNUMBER", F.col("amount").cast(TOTAL_TYPE).alias("amount")).distinct()
-
-
 def top_order_amounts(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest distinct (order, line amount) pairs; ties to the smaller order.
 

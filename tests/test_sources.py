@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from quarry.plans import text
 from quarry.sources.delimited import read_delimited, write_delimited
