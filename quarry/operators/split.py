@@ -134,7 +134,9 @@ def stratified_split_flag(
     checkpoint_root(spark)
     cols = [F.col(c) for c in df.columns]
     keyed = df.withColumn("_u", F.xxhash64(F.lit(seed), *cols))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many tasks as the input has splits: blocks stay long and the split does not
+    # depend on the session's shuffle setting.
+    parts = max(1, df.rdd.getNumPartitions())
     ordered = keyed.repartition(parts, "_u").sortWithinPartitions(sort_by, spread_by, "_u")
     # The partition number is stored with the rows: a task's own id changes when the result is
     # combined with other plans (a union renumbers partitions).
