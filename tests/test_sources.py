@@ -57,3 +57,16 @@ def test_delimited_round_trip_with_declared_schema(spark, tmp_path):
     write_delimited(bad, bad_out)
     row = read_delimited(spark, bad_out, schema="id int, v double").first()
     assert row["id"] == 1 and row["v"] is None
+
+
+def test_weather_files_read_back_every_cell(spark, data_root, tmp_path):
+    from quarry.sources.weather import read_weather_files
+    from tests.conftest import table_dirs
+
+    for folder in table_dirs(data_root, ("odd", "sf0.001")):
+        raw = spark.read.parquet(f"{folder}/weather_obs.parquet")
+        out = str(tmp_path / folder.rstrip("/").split("/")[-1])
+        raw.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
+            "ignoreTrailingWhiteSpace", "false").option("escape", '"').csv(out)
+        back = read_weather_files(spark, out)
+        assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
