@@ -60,6 +60,10 @@ DROP_FILE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Written files hold a null as an empty field and an empty text as "".  Reading
+# with a null marker that never occurs in data keeps the two apart.
+DISTINCT_EMPTY_READ_OPTIONS = {"nullValue": "\u0000"}
+
 
 def read_delimited(
     spark: SparkSession,
@@ -102,7 +106,7 @@ def read_order_line_files(spark: SparkSession, path: str) -> DataFrame:
     read strictly as ``M/d/yyyy H:mm`` (timestamp without time zone), null for
     any other text.
     """
-    raw = read_delimited(spark, path, schema=ORDER_LINE_SCHEMA, **DROP_FILE_OPTIONS)
+    raw = read_delimited(spark, path, schema=ORDER_LINE_SCHEMA, **DROP_FILE_OPTIONS, **DISTINCT_EMPTY_READ_OPTIONS)
     return with_order_ts(raw)
 
 
@@ -114,7 +118,7 @@ def with_order_ts(df: DataFrame) -> DataFrame:
 def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The drop folder as an unbounded table: new files are read as they arrive."""
     reader = spark.readStream.schema(ORDER_LINE_SCHEMA).option("mode", "PERMISSIVE")
-    for key, value in DROP_FILE_OPTIONS.items():
+    for key, value in {**DROP_FILE_OPTIONS, **DISTINCT_EMPTY_READ_OPTIONS}.items():
         if key == "sep":
             continue
         reader = reader.option(key, value)

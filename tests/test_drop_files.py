@@ -32,3 +32,12 @@ def test_quoted_separator_quotes_and_spaces(spark, tmp_path):
     assert row["ADDRESSLINE2"] is None
     assert row["TERRITORY"] == "NA"
     assert row["SOURCE_FILE"] == "drop_001"
+
+
+def test_empty_text_and_null_stay_apart(spark, tmp_path):
+    rows = [tuple(("" if f.name == "ADDRESSLINE2" else None) if i == 0 else None for f in ORDER_LINE_SCHEMA.fields) for i in range(2)]
+    df = spark.createDataFrame(rows, ORDER_LINE_SCHEMA)
+    out = str(tmp_path / "drops")
+    df.write.options(**DROP_FILE_OPTIONS).csv(out)
+    got = sorted((r["ADDRESSLINE2"] is None, r["ADDRESSLINE2"]) for r in read_order_line_files(spark, out).collect())
+    assert got == [(False, ""), (True, None)]
