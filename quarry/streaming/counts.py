@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.upsert import merge_latest, read_latest_table
 from quarry.plans.text import line_words
-from quarry.streaming.runner import stream_writer, with_trigger
+from quarry.streaming.runner import latest_snapshot, stream_writer, with_trigger, write_snapshot
 
 
 def start_word_counts(
@@ -64,7 +64,12 @@ def start_yearly_totals(
             F.sum("n_entries").cast("bigint").alias("n_entries"),
             F.count_distinct("source").alias("n_sources"),
         )
-        report.write.mode("overwrite").parquet(out_path)
+        write_snapshot(report, out_path, batch_id)
 
     writer = stream_writer(per_ledger, name, checkpoint, "complete").foreachBatch(publish)
     return with_trigger(writer, available_now, processing_time).start()
+
+
+def read_yearly_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The current yearly report: the newest snapshot."""
+    return latest_snapshot(spark, out_path)

@@ -2,8 +2,8 @@
 
 * Best-selling days: a running sum per day (state holds one row per day, so it
   is bounded by the calendar, not by the number of lines); after every
-  micro-batch the whole top-k is recomputed from that state and the output
-  folder is overwritten with it.
+  micro-batch the whole top-k is recomputed from that state and written as
+  that batch's snapshot.
 * Highest distinct (order, amount) pairs: no state store at all.  The top-k of
   a set only changes when better pairs arrive, so each micro-batch combines its
   own distinct pairs with the previous top-k and writes the new top-k as a
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.money import TOTAL_TYPE, total
 from quarry.operators.topk import top_k
 from quarry.plans.sales import with_day_and_amount
-from quarry.streaming.runner import stream_writer, with_trigger
+from quarry.streaming.runner import latest_snapshot, stream_writer, with_trigger, write_snapshot
 
 
 def start_best_selling_days(
@@ -41,17 +41,18 @@ def start_best_selling_days(
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranked = top_k(batch.where(F.col("day").isNotNull()), [F.col("total_sales").desc(), F.col("day").asc()], k)
         board = ranked.select("day", "total_sales", F.col("rank").cast("int"))
-        board.write.mode("overwrite").parquet(out_path)
+        write_snapshot(board, out_path, batch_id)
         if show_each_batch:
             print(f"batch {batch_id}")
-            board.sparkSession.read.parquet(out_path).orderBy("rank").show(k, truncate=False)
+            read_leaderboard(board.sparkSession, out_path).orderBy("rank").show(k, truncate=False)
 
     writer = stream_writer(days, name, checkpoint, "complete").foreachBatch(publish)
     return with_trigger(writer, available_now, processing_time).start()
 
 
 def read_leaderboard(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path)
+    """The current leaderboard: the newest snapshot."""
+    return latest_snapshot(spark, out_path)
 
 
 def _previous_snapshot(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
@@ -66,13 +67,6 @@ def _previous_snapshot(spark: SparkSession, out_path: str, batch_id: int) -> Dat
     return None if last is None else before.where(F.col("batch_id") == last).drop("batch_id", "rank")
 
 
-def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest snapshot written by a snapshot-style stream."""
-    snaps = spark.read.parquet(out_path)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
-
-
 def start_top_order_amounts(
     lines: DataFrame,
     out_path: str,
@@ -93,14 +87,10 @@ def start_top_order_amounts(
         if previous is not None:
             candidates = candidates.unionByName(previous.select("ORDERNUMBER", "amount")).distinct()
         ranked = top_k(candidates, [F.col("amount").desc(), F.col("ORDERNUMBER").asc()], k)
-        snapshot = ranked.select("ORDERNUMBER", "amount", F.col("rank").cast("int")).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
+        snapshot = ranked.select("ORDERNUMBER", "amount", F.col("rank").cast("int"))
         # Materialise before writing: the snapshot folder is also an input of this plan.
         rows = snapshot.collect()  # at most k rows
-        spark.createDataFrame(rows, snapshot.schema).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(out_path)
+        write_snapshot(spark.createDataFrame(rows, snapshot.schema), out_path, batch_id)
 
     writer = stream_writer(pairs, name, checkpoint, "append").foreachBatch(publish)
     return with_trigger(writer, available_now, processing_time).start()

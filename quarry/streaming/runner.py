@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -31,3 +32,26 @@ def stream_writer(df: DataFrame, name: str | None, checkpoint: str, mode: str) -
     (names must be unique among the session's active queries)."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return writer.queryName(name) if name else writer
+
+
+def write_snapshot(df: DataFrame, out_path: str, batch_id: int) -> None:
+    """Write ``df`` as the snapshot of ``batch_id`` under ``out_path``.
+
+    Each batch gets its own ``batch_id=<n>`` folder (dynamic partition
+    overwrite), so a replayed batch replaces only its own snapshot and readers
+    never see a half-written table: they read the newest complete one.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(out_path)
+    )
+
+
+def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest snapshot written by ``write_snapshot``."""
+    snaps = spark.read.parquet(out_path)
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    return snaps.where(F.col("batch_id") == last).drop("batch_id")

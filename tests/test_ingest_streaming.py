@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import ingest, ingest_sql, sales, text
 from quarry.sources.delimited import DROP_FILE_OPTIONS, order_line_stream
-from quarry.streaming.counts import read_word_counts, start_word_counts, start_yearly_totals
+from quarry.streaming.counts import read_word_counts, read_yearly_totals, start_word_counts, start_yearly_totals
 from quarry.streaming.ingest import start_order_line_ingest
 from quarry.streaming.leaderboard import latest_snapshot, read_leaderboard, start_best_selling_days, start_top_order_amounts
 from quarry.streaming.runner import run_to_end
@@ -106,7 +106,7 @@ def test_count_streams_end_equal_to_batch(spark, data_root, tmp_path):
     run_waves(chunk_files("revenue_entries"), base + "/land-y",
               lambda l: start_yearly_totals(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(l), out, ckpt, name="t_yearly"))
     want = revenue.period_totals(revenue.revenue_table(spark, folder))
-    got = spark.read.parquet(out)
+    got = read_yearly_totals(spark, out)
     assert sorted(got.collect()) == sorted(want.collect())
 
 
