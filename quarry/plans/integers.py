@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import non_null_count, squared_norm, with_prime_factors
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 
@@ -20,7 +21,11 @@ def factor_lists(df: DataFrame, column: str = "n") -> DataFrame:
 
 def prime_factor_report(df: DataFrame, column: str = "n") -> DataFrame:
     """``n, factors`` with factors joined by ',' (``12`` gives ``2,2,3``; below 2 gives ``1``)."""
-    lists = factor_lists(df, column)
+    return report_of_lists(factor_lists(df, column))
+
+
+def report_of_lists(lists: DataFrame) -> DataFrame:
+    """The joined-text report of a ``factor_lists`` result."""
     return lists.select(
         F.col("n").cast("int").alias("n"), F.array_join(F.col("factors").cast("array<string>"), ",").alias("factors")
     )
@@ -28,7 +33,11 @@ def prime_factor_report(df: DataFrame, column: str = "n") -> DataFrame:
 
 def distinct_primes(df: DataFrame, column: str = "n") -> DataFrame:
     """Every distinct prime dividing some value of ``column``."""
-    lists = factor_lists(df, column)
+    return primes_of_lists(factor_lists(df, column))
+
+
+def primes_of_lists(lists: DataFrame) -> DataFrame:
+    """Distinct primes of a ``factor_lists`` result."""
     # inline of one-field structs; plain explode of this array runs far slower here
     as_rows = F.transform("factors", lambda p: F.struct(p.alias("prime")))
     primes = lists.select(F.inline(as_rows)).where(F.col("prime") > 1)
@@ -58,12 +67,17 @@ def integer_ranges(spark: SparkSession, ranges: list[tuple[int, int]], column: s
 
 
 def prime_factor_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Factor lists per distinct value; also shows the distinct primes found."""
-    inputs = read_table(spark, folder, "factor_inputs")
-    primes = distinct_primes(inputs)
+    """Factor lists per distinct value; also shows the distinct primes found.
+
+    The values are factorised once: the factor lists are checkpointed and both
+    the printed primes and the returned report are read from them.
+    """
+    checkpoint_root(spark)
+    lists = factor_lists(read_table(spark, folder, "factor_inputs")).checkpoint(eager=True)
+    primes = primes_of_lists(lists)
     print(f"{primes.count()} distinct primes, smallest first:")
     primes.orderBy("prime").show(20)
-    return prime_factor_report(inputs)
+    return report_of_lists(lists)
 
 
 def distinct_primes_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.topk import top_k
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 
@@ -92,11 +93,16 @@ def best_raw_entry_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_sales_report_job(spark: SparkSession, folder: str, year: int = 2019) -> DataFrame:
-    """Merged totals per year; also prints the requested year and the best year."""
-    entries = revenue_table(spark, folder)
-    report = period_totals(entries)
-    for r in period_lookup(entries, year).collect():
+    """Merged totals per year; also prints the requested year and the best year.
+
+    The per-year report (one row per year) is computed once and checkpointed;
+    the printed lines are read from it, so the bookings are scanned once.
+    """
+    checkpoint_root(spark)
+    report = period_totals(revenue_table(spark, folder)).checkpoint(eager=True)
+    for r in report.where(F.col("year") == F.lit(year)).collect():
         print(f"total of {r['year']}: {r['total_euros']} euros over {r['n_entries']} entries")
-    for r in best_period(entries).collect():
+    best = top_k(report, [F.col("total_euros").desc(), F.col("year").asc()], 1)
+    for r in best.collect():
         print(f"best year: {r['year']} with {r['total_euros']} euros")
     return report
