@@ -2,10 +2,12 @@
 
 ``read_text_lines`` scans text files (a folder or glob) with Spark's text
 source.  A large file is split into blocks read by different tasks, so line
-numbers are built in two steps: lines are numbered inside each block (a group
-no larger than one input split), and each block is offset by the line counts
-of the blocks before it in the same file (one small row per block).  No file
-is ever gathered into a single task.
+numbers are built from one small row per block: the block's first row id and
+its line count.  Row ids are consecutive within a task, so a line's number is
+its id minus its block's first id, plus the lines of the file's earlier
+blocks.  The block table is joined back to the lines (broadcast by adaptive
+execution while it is small); no file is ever gathered into one task and the
+lines are not shuffled to be numbered.
 
 ``lines_from_documents`` splits a text column of a table into its lines.
 """
@@ -29,13 +31,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    in_block = Window.partitionBy("_file", "_block").orderBy("_pos")
-    numbered = raw.withColumn("_n", F.row_number().over(in_block))
-    blocks = numbered.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    blocks = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_file", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
-    joined = numbered.join(offsets, ["_file", "_block"])
-    return joined.select("doc", (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"), "line")
+    offsets = blocks.select(
+        "_file", "_block", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")
+    )
+    joined = raw.join(offsets, ["_file", "_block"])
+    line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    return joined.select("doc", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def lines_from_documents(df: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
