@@ -99,3 +99,15 @@ def test_approximate_words_are_close(spark, data_root):
             assert w in top
     for w, n in top.items():
         assert exact[w] - total / 201 <= n <= exact[w]
+
+
+def test_corpus_report_scans_once_and_handles_empty_input(spark, data_root):
+    folder = table_dirs(data_root, ("sf0.001",))[0]
+    plan = text.corpus_report(text.text_lines_table(spark, folder))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    empty = text.corpus_report(lines_df(spark, [])).first()
+    assert tuple(empty) == (0, 0, 0, 0, 0, 0, 0, None, None)
+    none = text.corpus_report(lines_df(spark, [("d", 1, "ab cd"), ("d", 2, "")])).first()
+    assert tuple(none) == (2, 2, 5, 4, 0, 0, 0, None, None)
+    some = text.corpus_report(lines_df(spark, [("d", 1, "abcde Disco abcde zzzzz"), ("d", 2, "zzzzz")])).first()
+    assert (some["n_words"], some["n_five_letter"], some["top_word"], some["top_n"]) == (5, 4, "zzzzz", 2)
