@@ -70,3 +70,20 @@ def test_weather_files_read_back_every_cell(spark, data_root, tmp_path):
             "ignoreTrailingWhiteSpace", "false").option("escape", '"').csv(out)
         back = read_weather_files(spark, out)
         assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_command_line_runner(data_root):
+    import os
+    import subprocess
+    import sys
+
+    from tests.conftest import table_dirs
+
+    folder = table_dirs(data_root, ("sf0.001",))[0]
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run(
+        [sys.executable, "-m", "quarry", "revenue.best_period", folder, "--master", "local[2]"],
+        cwd=root, capture_output=True, text=True, timeout=300,
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "total_euros" in out.stdout
