@@ -58,3 +58,11 @@ def test_prime_table_by_brute_force():
     assert len(primes) == 4792 and primes[:5] == [2, 3, 5, 7, 11] and primes[-1] == 46337
     assert primes_up_to(100) == [p for p in range(2, 101) if is_prime(p)]
     assert TRIAL_LIMIT ** 2 <= 2**31 - 1 < (TRIAL_LIMIT + 1) ** 2
+
+
+def test_integer_ranges_are_inclusive(spark):
+    df = integers.integer_ranges(spark, [(12, 17), (123, 127), (1234, 1237), (5, 4)])
+    assert sorted(r["n"] for r in df.collect()) == [*range(12, 18), *range(123, 128), *range(1234, 1238)]
+    report = {r["n"]: r["factors"] for r in integers.prime_factor_report(df).collect()}
+    assert report[12] == "2,2,3" and report[127] == "127" and report[1236] == "2,2,3,103"
+    assert integers.integer_ranges(spark, []).count() == 0

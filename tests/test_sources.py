@@ -87,3 +87,20 @@ def test_command_line_runner(data_root):
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "total_euros" in out.stdout
+
+
+def test_delimited_writer_refuses_existing_target(spark, tmp_path):
+    import pytest
+
+    df = spark.createDataFrame([(1,)], "id int")
+    out = str(tmp_path / "once")
+    write_delimited(df, out)
+    with pytest.raises(Exception):
+        write_delimited(df, out)
+
+
+def test_default_features_leave_out_the_label(spark):
+    from quarry.plans.clustering import feature_columns
+
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, "Ok")], "a double, b double, c double, LABEL string")
+    assert feature_columns(df) == ["a", "b", "c"]
