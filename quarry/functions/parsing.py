@@ -35,9 +35,14 @@ def _matching(c: str | Column, pattern: str, cast: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(cast))
 
 
+def _finite(value: Column) -> Column:
+    """Null for numbers too large for a double, which the cast makes infinite."""
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def plain_double(c: str | Column) -> Column:
-    """Trimmed text in plain decimal notation as a double, else null."""
-    return _matching(c, PLAIN_DECIMAL, "double")
+    """Trimmed text in plain decimal notation as a finite double, else null."""
+    return _finite(_matching(c, PLAIN_DECIMAL, "double"))
 
 
 def plain_decimal(c: str | Column, precision: int = 38, scale: int = 6) -> Column:
@@ -52,7 +57,7 @@ def whole_int(c: str | Column) -> Column:
 
 def finite_double(c: str | Column) -> Column:
     """Trimmed decimal text, exponent allowed, as a finite double, else null."""
-    return _matching(c, DECIMAL_WITH_EXPONENT, "double")
+    return _finite(_matching(c, DECIMAL_WITH_EXPONENT, "double"))
 
 
 def iso_date(c: str | Column) -> Column:

@@ -1,148 +1,55 @@
-"""Repeatable train/test splits with an exact training share.
+"""Repeatable random train/test splits that leave rows where they are.
 
-``randomSplit`` gives a share that wanders with sample size and depends on
-how the input happens to be partitioned.  Here the input is checkpointed
-(fixing its partitions), each partition gets a quota of training rows so the
-quotas add up to round(fraction x n) exactly, and within a partition the rows
-with the smallest seeded hash of their content are picked.  Only one count per
-partition reaches the driver; no row is moved between partitions.
+Each row falls into one of many buckets by a seeded hash of its content, and the
+first buckets make up the training part.  One count per bucket says where to stop, so
+the split depends on the rows and the seed alone, not on files, partitions or cores.
+Copies of one row share a bucket; where they are many, they are divided by count.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root
+BUCKETS = 10_000
+#: A bucket with more than one row in so many is divided row by row.
+HEAVY = 200
+#: Copies of one row that a task restores from their count at a time.
+COPIES = 100_000
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
+def _hash(seed: int, columns: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in columns]), F.lit(buckets))
 
-def _quotas(counts: dict[int, int], fraction: float) -> dict[int, int]:
-    total = sum(counts.values())
-    target = int(math.floor(fraction * total + 0.5))
-    exact = {p: fraction * c for p, c in counts.items()}
-    quota = {p: int(math.floor(v)) for p, v in exact.items()}
-    short = target - sum(quota.values())
-    by_remainder = sorted(counts, key=lambda p: (-(exact[p] - quota[p]), p))
-    for p in by_remainder[:short]:
-        quota[p] += 1
-    return quota
 
+def _first_buckets(counts: dict[int, int], fraction: float) -> int:
+    """The bucket at which the rows before it come closest to ``fraction`` of all."""
+    target, before, best = fraction * sum(counts.values()), 0, (float("inf"), 0)
+    for bucket in sorted(counts):
+        best = min(best, (abs(before - target), bucket))
+        before += counts[bucket]
+    return min(best, (abs(before - target), BUCKETS))[1]
 
-def split_flag(df: DataFrame, fraction: float = 0.7, seed: int = 1, flag: str = "is_train") -> DataFrame:
-    """Every row of ``df`` once, with boolean ``flag`` true for the training part.
 
-    The training part holds round(fraction x rows) rows; the same input and
-    seed always give the same split.
-    """
+def random_split(df: DataFrame, fraction: float = 0.7, seed: int = 1, flag: str = "is_train") -> DataFrame:
+    """Every row of ``df`` once, with boolean ``flag`` true for about ``fraction`` of them, drawn at random."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # The partition number is stored with the rows (see stratified_split_flag).
-    fixed = df.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = {r["_pid"]: r["n"] for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = _quotas(counts, fraction)
-    quotas = spark.createDataFrame([(p, q) for p, q in quota.items()], "_pid int, _quota bigint")
-    cols = [F.col(c) for c in df.columns]
-    ordered = (
-        fixed.withColumn("_u", F.xxhash64(F.lit(seed), *cols))
-        .sortWithinPartitions("_u", *df.columns)
-        .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    columns = df.columns
+    bucket = _hash(seed, columns, BUCKETS)
+    counts = {r["bucket"]: r["count"] for r in df.groupBy(bucket.alias("bucket")).count().collect()}  # at most BUCKETS rows
+    heavy = [b for b, n in counts.items() if n > 1 and n * HEAVY > sum(counts.values())]  # fewer than HEAVY
+    stop = _first_buckets({b: n for b, n in counts.items() if b not in heavy}, fraction)
+    if not heavy:
+        return df.withColumn(flag, bucket < stop)
+    light = df.where(~bucket.isin(heavy)).withColumn(flag, bucket < stop)
+    # Copies are alike, so a count stands for them: the shuffle carries one row per task and value.
+    draw = _hash(seed + 1, columns, 1_000_000) / 1_000_000
+    values = df.where(bucket.isin(heavy)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    parts = values.withColumn("_train", F.floor(F.col("_n") * fraction + draw)).withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(COPIES).cast("bigint")))
     )
-    # One quota per partition: the broadcast side is bounded by the partition count.
-    flagged = ordered.join(F.broadcast(quotas), "_pid", "left")
-    return flagged.withColumn(flag, F.col("_idx") < F.coalesce(F.col("_quota"), F.lit(0))).drop(
-        "_pid", "_u", "_idx", "_quota"
+    copies = parts.repartition("_from", *columns).withColumn(
+        "_copy", F.explode(F.sequence("_from", F.least(F.col("_n"), F.col("_from") + COPIES) - 1))
     )
-
-
-def _stratified_pick(fraction: float, quota: dict[int, int], spread_by: str, flag: str, block: int, seed: int):
-    def run(batches):
-        pending = None
-        target = None
-        taken = 0
-        index = 0  # block number within the partition
-
-        def choose(rows: pd.DataFrame, train: int, b: int) -> pd.DataFrame:
-            n = len(rows)
-            ranks = rows[spread_by].rank(method="first", na_option="top").to_numpy().astype(int) - 1
-            n_test = n - train
-            phase = 0.35 if (b + seed) % 2 == 0 else 0.65
-            test_ranks = {int((i + phase) * n / n_test) for i in range(n_test)} if n_test else set()
-            out = rows.copy()
-            out[flag] = [int(r) not in test_ranks for r in ranks]
-            return out
-
-        for batch in batches:
-            if target is None and len(batch):
-                target = quota.get(int(batch["_pid"].iloc[0]), 0)
-            pending = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-            full = len(pending) // block * block
-            if not full:
-                continue
-            done = []
-            for start in range(0, full, block):
-                rows = pending.iloc[start:start + block]
-                want = int(math.floor(fraction * block * (index + 1) + 0.5)) - int(math.floor(fraction * block * index + 0.5))
-                want = max(0, min(want, target - taken))
-                done.append(choose(rows, want, index))
-                taken += want
-                index += 1
-            yield pd.concat(done, ignore_index=True)
-            pending = pending.iloc[full:].reset_index(drop=True)
-        if pending is not None and len(pending):
-            yield choose(pending, max(0, min(len(pending), (target or 0) - taken)), index)
-
-    return run
-
-
-def stratified_split_flag(
-    df: DataFrame,
-    sort_by: str,
-    spread_by: str,
-    fraction: float = 0.7,
-    seed: int = 1,
-    flag: str = "is_train",
-    block: int = 10,
-) -> DataFrame:
-    """Every row once with ``flag``; round(fraction x n) training rows that follow
-    the data's shape.
-
-    Rows are spread over tasks by a seeded hash of their content, sorted by
-    ``sort_by`` within each task, and cut into consecutive blocks of
-    ``block`` rows.  In each
-    block the test rows are spread evenly over the ranks of ``spread_by``
-    (alternating between two offsets so neither end is favoured), so the
-    training part has nearly the same distribution of both columns as the
-    whole table.  A model fitted on it therefore stays close to one fitted on
-    everything, which a plain random split only achieves for large tables.
-    Per-partition quotas keep the total share exact; only one count per
-    partition reaches the driver.  The split depends only on the rows, not on
-    their order or partitioning, so the same seed and input give the same
-    split.  Copies of one row share a task; tasks stream their rows in blocks,
-    so even a very large group of copies needs no more memory than one batch.
-    """
-    if not 0.0 <= fraction <= 1.0:
-        raise ValueError("fraction must lie in [0, 1]")
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    cols = [F.col(c) for c in df.columns]
-    keyed = df.withColumn("_u", F.xxhash64(F.lit(seed), *cols))
-    # As many tasks as the input has splits: blocks stay long and the split does not
-    # depend on the session's shuffle setting.
-    parts = max(1, df.rdd.getNumPartitions())
-    ordered = keyed.repartition(parts, "_u").sortWithinPartitions(sort_by, spread_by, "_u")
-    # The partition number is stored with the rows: a task's own id changes when the result is
-    # combined with other plans (a union renumbers partitions).
-    fixed = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = {r["_pid"]: r["n"] for r in fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = _quotas(counts, fraction)
-    schema = T.StructType([*fixed.schema.fields, T.StructField(flag, T.BooleanType(), False)])
-    picked = fixed.mapInPandas(_stratified_pick(fraction, quota, spread_by, flag, block, seed), schema)
-    return picked.drop("_u", "_pid")
+    return light.unionByName(copies.select(*columns, (F.col("_copy") < F.col("_train")).alias(flag)))

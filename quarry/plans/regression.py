@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import finite_double
-from quarry.operators.split import stratified_split_flag
+from quarry.operators.split import random_split
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -119,16 +119,9 @@ def predict(model: LinearFit, df: DataFrame) -> DataFrame:
     return df.withColumn("prediction", model.prediction())
 
 
-def train_test_split(
-    df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SEED, feature: str = "X", label: str = "label"
-) -> DataFrame:
-    """Every row once with ``is_train``; exactly round(fraction x n) training rows.
-
-    The split is stratified along the feature and, within each stretch of it,
-    across the label (see ``stratified_split_flag``), so a model fitted on the
-    training part stays close to one fitted on all rows.
-    """
-    return stratified_split_flag(df, feature, label, fraction, seed, "is_train")
+def train_test_split(df: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
+    """Every row once with ``is_train``, true for a random ``fraction`` of the rows."""
+    return random_split(df, fraction, seed, "is_train")
 
 
 def test_metrics(model: LinearFit, test: DataFrame, label: str = "label") -> DataFrame:

@@ -1,5 +1,3 @@
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,23 +30,33 @@ def test_score_csv_exports_and_refuses_to_overwrite(spark, data_root, tmp_path):
 
 def test_score_inputs_parsing(spark):
     # Made-up dirty feature text.
-    texts = ["1.5", " 2 ", "\t3.25\t", "", None, "abc", "NaN", "Infinity", "12,5", "1e3", "-0"]
+    texts = ["1.5", " 2 ", "\t3.25\t", "", None, "abc", "NaN", "Infinity", "12,5", "1e3", "-0", "1e999", "-1e400", "9" * 400]
     df = spark.createDataFrame([(t,) for t in texts], "X string")
     got = [r["X"] for r in regression.parse_score_inputs(df).collect()]
     assert got == [1.5, 2.0, 3.25, 1000.0, -0.0]
 
 
-def test_split_is_exact_and_repeatable(spark, data_root):
+def test_split_is_random_and_independent_of_layout(spark, data_root):
     for folder in table_dirs(data_root):
-        df = regression.labelled_table(spark, folder).repartition(5)
-        a = regression.train_test_split(df)
-        b = regression.train_test_split(df)
+        df = regression.labelled_table(spark, folder)
+        one, seven = regression.train_test_split(df.coalesce(1)), regression.train_test_split(df.repartition(7))
         n = df.count()
-        assert a.count() == n
-        n_train = a.where("is_train").count()
-        assert n_train == math.floor(0.7 * n + 0.5)
-        assert a.exceptAll(b).count() == 0
-        assert a.drop("is_train").exceptAll(df).count() == 0 and df.exceptAll(a.drop("is_train")).count() == 0
+        assert abs(one.where("is_train").count() / n - 0.7) <= 0.01
+        assert one.exceptAll(seven).count() == 0 and one.count() == seven.count() == n
+        assert one.drop("is_train").exceptAll(df).count() == 0
+        for seed in (2, 3):  # a row keeps its side with chance 0.7 * 0.7 + 0.3 * 0.3
+            other = regression.train_test_split(df, seed=seed)
+            assert 0.3 < one.exceptAll(other).count() / n < 0.55
+
+
+def test_split_divides_copies_by_count(spark):
+    df = spark.range(3000).selectExpr("if(id < 1000, -1, id) as X", "if(id % 1000 = 7, null, 1.5) as label")
+    split = regression.train_test_split(df.repartition(5))
+    assert split.exceptAll(regression.train_test_split(df.coalesce(1))).count() == 0
+    assert split.drop("is_train").exceptAll(df).count() == 0 and split.count() == 3000
+    assert abs(split.where("X = -1 and is_train").count() - 700) <= 2
+    assert abs(split.where("is_train").count() - 2100) <= 30
+    assert regression.train_test_split(df.where("false")).count() == 0
 
 
 def test_test_metrics_are_sane(spark, data_root):
@@ -160,14 +168,3 @@ def test_constant_feature_gives_zero_slope(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0)], "X double, label double")
     fit = regression.fit_linear(df)
     assert fit.coefficients == [0.0] and fit.intercept == 3.0
-
-
-def test_hash_split_is_exact_inside_a_union(spark, data_root):
-    from quarry.operators.split import split_flag
-
-    df = regression.labelled_table(spark, table_dirs(data_root, ("sf0.01",))[0]).repartition(6)
-    a, b = split_flag(df, 0.7, 1), split_flag(df, 0.7, 1)
-    n = df.count()
-    both = a.unionByName(b)
-    assert both.where("is_train").count() == 2 * math.floor(0.7 * n + 0.5)
-    assert a.exceptAll(b).count() == 0
