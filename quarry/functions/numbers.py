@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 # Exponents above 31 cannot divide a 32-bit integer.
 MAX_EXPONENT = 31
@@ -32,12 +33,14 @@ def with_prime_factors(df: DataFrame, column: str, out: str = "factors") -> Data
     the 4,792 primes below 46,341, finds the prime factors up to the square
     root.  Each one's exponent is the number of its powers that divide n, and
     what is left after dividing them out is either 1 or one prime above
-    sqrt(n).  Values below 2 give ``[1]``; null gives null.  Meant for 32-bit
-    inputs; larger values would need primes beyond the table.
+    sqrt(n).  Values below 2 give ``[1]``; null gives null.  Columns wider than
+    32 bits are refused: their values could have factors beyond the table.
 
     The steps are separate projections so that each intermediate array is
     computed once per row and then referenced, not re-evaluated.
     """
+    if not isinstance(df.schema[column].dataType, (ByteType, ShortType, IntegerType)):
+        raise TypeError(f"{column} must be an integer column of at most 32 bits")
     x = F.col("_x")
     table = F.expr("array(" + ",".join(map(str, primes_up_to(TRIAL_LIMIT))) + ")").cast("array<bigint>")
     # Only the primes up to sqrt(n) can divide below the root; pi(s) < 1.25506 s / ln s

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import non_null_count, squared_norm, with_prime_factors
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, work_path
 from quarry.sources.tables import read_table
 
 
@@ -67,16 +67,16 @@ def integer_ranges(spark: SparkSession, ranges: list[tuple[int, int]], column: s
 
 
 def prime_factor_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Factor lists per distinct value; also shows the distinct primes found.
+    """Factor lists per distinct value; also writes the distinct primes found as a table.
 
     The values are factorised once: the factor lists are checkpointed and both
-    the printed primes and the returned report are read from them.
+    the table of primes and the returned report are read from them.
     """
     checkpoint_root(spark)
     lists = factor_lists(read_table(spark, folder, "factor_inputs")).checkpoint(eager=True)
-    primes = primes_of_lists(lists)
-    print(f"{primes.count()} distinct primes, smallest first:")
-    primes.orderBy("prime").show(20)
+    path = work_path(spark, "distinct-primes")
+    primes_of_lists(lists).orderBy("prime").write.parquet(path)
+    print(f"{spark.read.parquet(path).count()} distinct primes written to {path}")
     return report_of_lists(lists)
 
 

@@ -1,3 +1,4 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -51,6 +52,20 @@ def test_squared_norms_edge_cases(spark):
     assert got == {1: (14, 3), 2: (0, 0), 3: (None, None), 4: (0, 0), 5: (2 * 46340**2, 2)}
 
 
+def test_wide_columns_are_refused(spark):
+    with pytest.raises(TypeError, match="32 bits"):
+        integers.factor_lists(spark.createDataFrame([(46349 * 46351,)], "n bigint"))
+
+
+def test_report_writes_every_distinct_prime(spark, data_root, capsys):
+    folder = table_dirs(data_root, ("sf0.001",))[0]
+    integers.prime_factor_report_job(spark, folder)
+    said = capsys.readouterr().out.split()
+    written = [r.prime for r in spark.read.parquet(said[-1]).collect()]
+    assert len(written) == int(said[0]) > 20
+    assert sorted(written) == sorted(r.prime for r in integers.distinct_primes_job(spark, folder).collect())
+
+
 def test_prime_table_by_brute_force():
     from quarry.functions.numbers import TRIAL_LIMIT, primes_up_to
 
