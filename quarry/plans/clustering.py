@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,9 @@ from quarry.sources.tables import read_table
 SEED = 1
 MAX_ITER = 20
 TOLERANCE = 1e-4
+# Starts of each k-means fit, and rounds in which each of them gathers candidate centres.
+STARTS = 3
+INIT_STEPS = 5
 TARGET_LABEL = "Fatal"
 
 # Accepted ranges of the 2-D point features and labels that mark a bad row.
@@ -76,25 +79,31 @@ def feature_columns(df: DataFrame, label: str = "LABEL") -> list[str]:
     return [c for c in df.columns if c != label]
 
 
-def kmeans_pipeline(features: Sequence[str], k: int, seed: int = SEED, max_iter: int = MAX_ITER, scale: bool = True) -> Pipeline:
-    stages = [VectorAssembler(inputCols=list(features), outputCol="_raw")]
-    if scale:
-        stages.append(MinMaxScaler(inputCol="_raw", outputCol="_features"))
+def best_kmeans(points: DataFrame, column: str, k: int, seed: int = SEED, max_iter: int = MAX_ITER) -> KMeansModel:
+    """The k-means model with the least cost of several starts, whose seeds follow from ``seed``.
+
+    A single start can end with two centres in one group and none in another.
+    """
     km = KMeans(
-        featuresCol="_features" if scale else "_raw",
-        predictionCol="_cluster",
-        k=k,
-        seed=seed,
-        maxIter=max_iter,
-        tol=TOLERANCE,
-        distanceMeasure="euclidean",
+        featuresCol=column, predictionCol="_cluster", k=k, maxIter=max_iter, tol=TOLERANCE,
+        initSteps=INIT_STEPS, distanceMeasure="euclidean",
     )
-    return Pipeline(stages=[*stages, km])
+    models = [km.copy({km.seed: seed + start}).fit(points) for start in range(STARTS)]
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def fit_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED, max_iter: int = MAX_ITER, scale: bool = True) -> Clustering:
     """Fit (optionally scaled) k-means and fix the cluster numbering by sorted centre."""
-    model = kmeans_pipeline(features, k, seed, max_iter, scale).fit(df)
+    stages = [VectorAssembler(inputCols=list(features), outputCol="_raw")]
+    if scale:
+        stages.append(MinMaxScaler(inputCol="_raw", outputCol="_features"))
+    column = stages[-1].getOutputCol()
+    prepared = Pipeline(stages=stages).fit(df)
+    points = prepared.transform(df).select(column).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = PipelineModel([*prepared.stages, best_kmeans(points, column, k, seed, max_iter)])
+    finally:
+        points.unpersist()
     centres = [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
     order = sorted(range(len(centres)), key=lambda i: centres[i])
     return Clustering(model, list(features), scale, order)
@@ -177,8 +186,7 @@ def silhouette_sweep(df: DataFrame, features: Sequence[str], low: int = 2, high:
     rows = []
     try:
         for k in range(low, high + 1):
-            km = KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=MAX_ITER, tol=TOLERANCE)
-            model = km.fit(scaled)
+            model = best_kmeans(scaled, "_features", k, seed)
             rows.append((k, float(evaluator.evaluate(model.transform(scaled)))))
     finally:
         scaled.unpersist()

@@ -62,6 +62,26 @@ def test_unscaled_centres_are_means_of_their_points(spark, data_root):
         assert centre == pytest.approx(list(row)[1:], rel=1e-3)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+@pytest.mark.parametrize("parts", [1, 6])
+def test_centres_are_the_means_of_compact_groups(spark, data_root, scale, parts):
+    """Groups found without k-means: points closer than a tenth of the range to a seed far from all others."""
+    folder = table_dirs(data_root, (scale,))[0]
+    kept, _ = clustering.split_clean_points(spark.read.parquet(f"{folder}/points2d_raw.parquet"))
+    for df in (kept, clustering.points2d(spark, folder)):
+        points, lo, hi = scaled_points(df, ["a", "b"])
+        seeds = [np.median(points[(np.abs(points - points[0]) < 0.1).all(axis=1)], axis=0)]
+        while len(seeds) < 5:
+            away = np.min([np.abs(points - s).max(axis=1) for s in seeds], axis=0)
+            far = points[away > 0.15]
+            dense = max(far[:: max(1, len(far) // 200)], key=lambda p: (np.abs(far - p).max(axis=1) < 0.05).sum())
+            seeds.append(np.median(far[np.abs(far - dense).max(axis=1) < 0.1], axis=0))
+        group = np.argmin([((points - s) ** 2).sum(axis=1) for s in seeds], axis=0)
+        means = sorted((points[group == g].mean(axis=0) * (hi - lo) + lo).tolist() for g in range(5))
+        fitted = clustering.fit_clusters(df.repartition(parts), ["a", "b"], 5)
+        assert np.allclose(fitted.centres(), means, rtol=0.01, atol=0.005)
+
+
 def test_sweep_peaks_at_five_on_the_tables(spark, data_root):
     folder = table_dirs(data_root, ("sf0.001",))[0]
     for df, features in ((clustering.points2d(spark, folder), ["a", "b"]), (clustering.points3d(spark, folder), ["a", "b", "c"])):
