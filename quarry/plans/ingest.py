@@ -2,8 +2,8 @@
 
 A row is valid when its ORDERDATE reads strictly as ``M/d/yyyy H:mm`` and its
 quantity and unit price are present and above 0.  Invalid rows go to a
-quarantine table with a reason, partitioned by drop file; rewriting a drop
-file's partition on every run makes re-runs harmless.  Valid rows are merged
+quarantine table with a reason, partitioned by batch and drop file; a re-run
+rewrites only what the same batch wrote before, so it neither loses nor doubles rows.  Valid rows are merged
 into the clean table keyed by (ORDERNUMBER, ORDERLINENUMBER); a line re-sent
 in a later drop file (greater SOURCE_FILE) replaces the earlier one.
 
@@ -66,14 +66,19 @@ def order_range_bucket(orders_per_bucket: int = ORDERS_PER_BUCKET):
     return F.floor(F.col("ORDERNUMBER") / F.lit(orders_per_bucket))
 
 
-def ingest_batch(lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET) -> None:
-    """Quarantine the invalid rows of ``lines`` and upsert the valid ones."""
+def ingest_batch(
+    lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET, batch: str = ""
+) -> None:
+    """Quarantine the invalid rows of ``lines`` and upsert the valid ones.
+
+    ``batch`` names this load: the same name again replaces its rejected rows.
+    """
     checked = with_rejection_reason(lines)
-    rejected = checked.where(F.col("reason").isNotNull())
+    rejected = checked.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
     (
         rejected.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("SOURCE_FILE")
+        .partitionBy("batch", "SOURCE_FILE")
         .parquet(quarantine_path)
     )
     merge_latest(clean_rows(checked), clean_path, KEYS, ["SOURCE_FILE"], bucket=order_range_bucket(orders_per_bucket))
@@ -83,7 +88,7 @@ def ingest_order_line_files(
     spark: SparkSession, drop_folder: str, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET
 ) -> DataFrame:
     """Load every drop file under ``drop_folder``; returns the clean table."""
-    ingest_batch(read_order_line_files(spark, drop_folder), clean_path, quarantine_path, orders_per_bucket)
+    ingest_batch(read_order_line_files(spark, drop_folder), clean_path, quarantine_path, orders_per_bucket, drop_folder)
     return read_clean_table(spark, clean_path)
 
 

@@ -1,7 +1,7 @@
 """Streaming order-line ingest: every micro-batch is quarantined and upserted.
 
-Each micro-batch holds whole drop files.  Its invalid rows overwrite their
-drop file's quarantine partition and its valid rows are merged into the
+The invalid rows of a micro-batch overwrite only what the same micro-batch
+put into quarantine before, and its valid rows are merged into the
 clean table laid out by order-number range (see ``quarry.plans.ingest``); both steps give the
 same result when a batch is replayed, so together with the source checkpoint
 the clean table is exactly-once.
@@ -27,7 +27,7 @@ def start_order_line_ingest(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, clean_path, quarantine_path, orders_per_bucket)
+        ingest_batch(batch, clean_path, quarantine_path, orders_per_bucket, f"stream-{batch_id}")
 
     writer = stream_writer(lines, name, checkpoint, "append").foreachBatch(load)
     return with_trigger(writer, available_now, processing_time).start()

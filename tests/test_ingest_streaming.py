@@ -6,6 +6,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from quarry.plans import ingest, ingest_sql, sales, text
+from quarry.session import work_path
 from quarry.sources.delimited import DROP_FILE_OPTIONS, order_line_stream
 from quarry.streaming.counts import read_word_counts, read_yearly_totals, start_word_counts, start_yearly_totals
 from quarry.streaming.ingest import start_order_line_ingest
@@ -122,3 +123,13 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(path, "_bucket=1"))) == untouched
     got = sorted(tuple(r) for r in read_latest_table(spark, path).collect())
     assert got == [(1, "a", "f1"), (2, "b2", "f2"), (3, "d", "f2"), (15, "c", "f1")]
+
+
+def test_rejected_rows_of_a_file_in_two_batches_are_all_kept(spark, data_root):
+    lines = spark.read.parquet(f"{table_dirs(data_root, ('sf0.001',))[0]}/order_lines.parquet").limit(200)
+    lines = lines.withColumn("SOURCE_FILE", F.lit("one.csv")).withColumn("QUANTITYORDERED", F.lit(0)).checkpoint()
+    clean, quarantine = work_path(spark, "clean"), work_path(spark, "quarantine")
+    parts = lines.where("ORDERLINENUMBER % 2 = 0"), lines.where("ORDERLINENUMBER % 2 = 1")
+    for number in (0, 1, 1):  # the second batch is replayed
+        ingest.ingest_batch(parts[number], clean, quarantine, batch=str(number))
+    assert spark.read.parquet(quarantine).count() == parts[0].count() + parts[1].count() > 0
