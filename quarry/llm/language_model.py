@@ -120,7 +120,7 @@ def add_rows(target: np.ndarray, index: np.ndarray, rows: np.ndarray, seen: np.n
     target[at] += rate * slope / np.sqrt(seen[at])
 
 
-def improve(model: Model, paces: Model, tokens: np.ndarray, kinds: np.ndarray, slots: np.ndarray, rows: np.ndarray, rate: float = 0.1) -> None:
+def improve(model: Model, paces: Model, tokens: np.ndarray, kinds: np.ndarray, slots: np.ndarray, rows: np.ndarray, rate: float = 0.3) -> None:
     """Gradient steps over a stretch of the corpus, in place."""
     hashed, before = history(tokens, kinds, rows)
     flat = (len(model.words) * CLASSES, SLOTS + 1)
@@ -222,28 +222,29 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     return start._replace(classes=flat[:size].reshape(start.classes.shape), words=flat[size:].reshape(start.words.shape))
 
 
-def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, text: str = "text", known: int = KNOWN) -> DataFrame:
     """Score every text by a model of those rows for which ``training`` holds.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens that the training texts
     have), ``train_tokens``, ``base_score`` (log10 chance by smoothed token counts
     alone) and ``score`` (by the model).  A null text is empty: its end is still a
     token.  Columns with these names are replaced; ``text`` itself is left out.
+    Tasks hold the counts of at most ``known`` tokens; those of rarer ones are joined.
     """
     checkpoint_root(docs.sparkSession)
     names = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     kept = [c for c in docs.columns if c not in names]
     texts = docs.where(training).select(F.col(text).alias("text"))
     counts = count_tokens(texts).checkpoint()
-    vocabulary = vocabulary_of(counts)
+    vocabulary = vocabulary_of(counts, known)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, fit_model(texts, vocabulary)))
     made = names | {"rare": "array<bigint>"}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = shared.value
+        words_known, model = shared.value
         for batch in slices(batches, text):
             tokens, kinds, rows = token_stream(batch.column(text))
-            n, slots = known_slots(known, tokens)
+            n, slots = known_slots(words_known, tokens)
             hashed, before = history(tokens, kinds, rows)
             log = np.empty(len(tokens))
             for a in range(0, len(tokens), BATCH):
@@ -252,13 +253,13 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
                 each = np.arange(len(classes))
                 log[here] = np.log10(classes[each, kinds[here]]) + np.log10(words[each, slots[here]])
             # Within the last slot of a class, chances follow the counts.
-            log += np.where(slots == SLOTS, np.log10(n + 1) - np.log10(known.rest[kinds]), 0)
-            base = np.log10(n + 1) - np.log10(known.total + known.distinct + 1)
+            log += np.where(slots == SLOTS, np.log10(n + 1) - np.log10(words_known.rest[kinds]), 0)
+            base = np.log10(n + 1) - np.log10(words_known.total + words_known.distinct + 1)
             rare = n == 0
             total = lambda x: np.add.reduceat(x, rows[:-1])
             ends = np.concatenate([[0], np.cumsum(rare)])[rows].astype(np.int32)
             columns = [
-                pa.array(np.diff(rows)), pa.array(total((~rare).astype(np.int64))), pa.array(np.full(len(rows) - 1, known.total, np.int64)),
+                pa.array(np.diff(rows)), pa.array(total((~rare).astype(np.int64))), pa.array(np.full(len(rows) - 1, words_known.total, np.int64)),
                 pa.array(total(base)), pa.array(total(log)), pa.ListArray.from_arrays(ends, pa.array(tokens[rare].view(np.int64))),
             ]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + columns, kept + [*made])
