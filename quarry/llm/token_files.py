@@ -92,10 +92,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     Selecting columns reaches the scan: counts and starts are read without the ids.
     """
     rows = spark.read.parquet(path)
-    totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per file part
+    totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per file part, as many as shuffle partitions at most
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
-    return rows.join(shifts, "part").withColumn("start", F.col("part_start") + F.col("shift")).drop("part", "part_start", "shift")
+    return rows.join(F.broadcast(shifts), "part").withColumn("start", F.col("part_start") + F.col("shift")).drop("part", "part_start", "shift")
 
 
 def add_checksum(tokens: DataFrame, ids: str = "ids", checksum: str = "ids_crc32") -> DataFrame:
