@@ -87,8 +87,8 @@ def plain_removal(texts: list, length: int) -> list[tuple[int, int, bytes]]:
     return out
 
 
-@pytest.mark.parametrize("length, sample", [(100, 24), (20, 6)])
-def test_repeated_bytes_match_a_plain_search(spark, length, sample):
+@pytest.mark.parametrize("length, sample, batch", [(100, 40, 10_000), (100, 24, 7), (20, 6, 50)])
+def test_repeated_bytes_match_a_plain_search(spark, length, sample, batch):
     passages = [say(40) for _ in range(8)]
     texts = []
     for _ in range(60):
@@ -96,7 +96,11 @@ def test_repeated_bytes_match_a_plain_search(spark, length, sample):
         texts.append(RNG.choice(["", " "]).join(parts))
     texts += [None, "", texts[3], texts[3], edit(texts[4], 2), "ab" * 200, "x" * 99, "x" * 100, "x" * 350, "é" * 120]
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id int, text string, kept string").repartition(5)
-    rows = {r.doc_id: r for r in remove_repeated_bytes(docs, length=length, sample=sample).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)  # repeats reach across batches
+    try:
+        rows = {r.doc_id: r for r in remove_repeated_bytes(docs, length=length, sample=sample).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for i, want in enumerate(plain_removal(texts, length)):
         assert (rows[i].n_removed, rows[i].n_spans, bytes(rows[i].kept)) == want, i
     assert remove_repeated_bytes(docs.where("false")).collect() == []
