@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.spans import BASE, LOWER, WHITE, extended, mix, prefix_hashes, slices, span_hashes, text_bytes, word_spans
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 #: Words that a removed passage has at least.
@@ -89,6 +90,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     hash; rows equal in id and text count as one document and are cut alike.  A null
     text stays null; a text that is all repeats becomes empty.
     """
+    checkpoint_root(docs.sparkSession)
     new = ["removed_starts", "removed_ends"]
     kept = [c for c in docs.columns if c not in new]
     docs = docs.select(*kept, F.xxhash64(doc_id, text).alias("__row"))
@@ -106,6 +108,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     sentences = texts.mapInArrow(split, extended(texts.select("id"), [], {"digest": "bigint"}).add(texts.schema["id"]).add("__row", "long").add("number", "integer"))
     rank = F.struct("id", "__row", "number")
     firsts = sentences.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first <> last").drop("last")
+    firsts = firsts.checkpoint()  # a table of its own, so that the join may split frequent sentences
     repeats = (
         sentences.join(firsts, "digest").where(rank != F.col("first"))
         .groupBy("__row").agg(F.collect_set("number").alias("__repeats"))  # sentences of one document
