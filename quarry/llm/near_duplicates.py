@@ -19,7 +19,7 @@ from quarry.llm.components import connected_components
 from quarry.llm.spans import (
     BASE, LOWER, WHITE, mix, prefix_hashes, shingle_hashes, slices, span_hashes, text_bytes, word_spans,
 )
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, work_path
 from quarry.sources.tables import read_table
 
 WORDS = 5
@@ -94,11 +94,14 @@ def text_key(text: Column) -> Column:
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (columns ``a`` and ``b``, text keys) whose texts are at least so similar."""
-    both = (
-        pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
+    path = work_path(pairs.sparkSession, "pairs")
+    pairs.write.parquet(path)
+    pairs = pairs.sparkSession.read.parquet(path)  # of known size: if small, Spark sends the pairs to the texts
+
+    def side(end: str) -> DataFrame:
+        return texts.join(pairs.withColumn("key", F.col(end)), "key").select("a", "b", F.col("text").alias(f"text_{end}"))
+
+    both = side("a").join(side("b"), ["a", "b"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
@@ -113,8 +116,8 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
 
     Links are pairs with at least ``similarity``; groups are what links connect.  In
     each band bucket all texts are compared with one leader, never with each other.
-    Leaders differ between the buckets that two texts share, about ten at similarity
-    0.8.  Buckets that still hold several groups get new leaders, until a round over
+    After the first round, leaders differ between the buckets that two texts share,
+    about ten at similarity 0.8.  Buckets that still hold several groups get new leaders, until a round over
     all of them finds no further link.
     """
     checkpoint_root(docs.sparkSession)
@@ -133,8 +136,10 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     members = members.withColumn("group", F.col("key"))
     links = None
     while True:
-        # The leader comes from the smallest group of its bucket, and from another text in each bucket.
-        chosen = F.min(F.struct(F.xxhash64("key", "bucket").alias("draw"), "key")).alias("text")
+        # The leader comes from the smallest group of its bucket.  At first, the same few texts lead most
+        # buckets of a group, which leaves few pairs to verify; later, each bucket draws another one.
+        draw = F.xxhash64("key") if links is None else F.xxhash64("key", "bucket")
+        chosen = F.min(F.struct(draw.alias("draw"), "key")).alias("text")
         leaders = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), chosen)
         leaders = leaders.groupBy("bucket").agg(F.min(F.struct("n", "text", "group")).alias("leader"))
         rest = members.join(leaders, "bucket").where("key <> leader.text.key")
