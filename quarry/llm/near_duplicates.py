@@ -27,6 +27,9 @@ SIMILARITY = 0.8
 #: At similarity 0.8, a pair shares no band once in 300,000.
 BANDS, ROWS = 24, 4
 
+#: Up to so many leaders of a bucket in a round come from any of its groups.
+ANYWHERE = 64
+
 HASH_BITS = np.uint64(44)  #: of a shingle, beside its row, in a sort key
 
 
@@ -94,9 +97,6 @@ def text_key(text: Column) -> Column:
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (columns ``a`` and ``b``, text keys) whose texts are at least so similar."""
-    path = work_path(pairs.sparkSession, "pairs")
-    pairs.write.parquet(path)
-    pairs = pairs.sparkSession.read.parquet(path)  # of known size: if small, Spark sends the pairs to the texts
 
     def side(end: str) -> DataFrame:
         return texts.join(pairs.withColumn("key", F.col(end)), "key").select("a", "b", F.col("text").alias(f"text_{end}"))
@@ -114,13 +114,17 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that are near-duplicates: columns ``node`` (text key) and ``component``.
 
-    Links are pairs with at least ``similarity``; groups are what links connect.  In
-    each band bucket all texts are compared with one leader, never with each other.
-    Leaders differ between the buckets that two texts share, about ten at similarity
-    0.8.  Buckets that still hold several groups get new leaders, until a round over
-    all of them finds no further link.
+    Links are pairs with at least ``similarity``; groups are what links connect.  Any
+    two texts that share a band bucket are compared, unless other links have put them in
+    one group before.  In each round, some texts of every bucket lead: they are compared
+    with all other groups there and then leave it.  A bucket is done when it holds one
+    group.  The first rounds take leaders from anywhere, which links most texts at little
+    cost; later ones take them from outside the largest group, as only those must all
+    lead.  Their number grows eightfold, so rounds stay few.  A large family without
+    links costs all of its pairs.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     texts = docs.where(F.col(text).isNotNull()).select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,28 +137,40 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     members = members.join(shared, "bucket").checkpoint()
     involved = members.select("key").distinct()
     texts = texts.join(involved, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
-    members = members.withColumn("group", F.col("key"))
-    links = None
+    members = members.select("bucket", "key", F.col("key").alias("group"))
+    links = tried = spark.createDataFrame([], "a binary, b binary")
+    groups = connected_components(links)
+    draw = F.xxhash64("key") / 2.0 ** 64 + 0.5  # from 0 to 1; the same in all buckets, which then share pairs
+    leaders = 1
     while True:
-        # The leader comes from the smallest group of its bucket, and from another text in each bucket.
-        chosen = F.min(F.struct(F.xxhash64("key", "bucket").alias("draw"), "key")).alias("text")
-        leaders = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), chosen)
-        leaders = leaders.groupBy("bucket").agg(F.min(F.struct("n", "text", "group")).alias("leader"))
-        rest = members.join(leaders, "bucket").where("key <> leader.text.key")
-        pairs = rest.where("group <> leader.group").select(F.greatest("key", "leader.text.key").alias("a"), F.least("key", "leader.text.key").alias("b"))
-        new = verified(pairs.distinct(), texts, similarity).checkpoint()
-        if links is not None and new.isEmpty():
-            return groups
-        links = new if links is None else links.union(new)
-        groups = connected_components(links)
-        members = (
-            rest.select("bucket", "key").join(groups, F.col("key") == F.col("node"), "left")
-            .select("bucket", "key", F.coalesce("component", "key").alias("group"))
-        )
-        mixed = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        members = members.join(mixed.select("bucket"), "bucket").checkpoint()
+        sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.min(draw).alias("least"))
+        largest = F.max(F.struct("n", "group")).alias("largest")
+        sizes = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.min("least").alias("least"), largest).where("n > largest.n")
+        if leaders == 1:
+            leads = draw == F.col("least")
+        elif leaders <= ANYWHERE:
+            leads = draw * F.col("n") < leaders
+        else:
+            leads = (F.col("group") != F.col("largest.group")) & (draw * (F.col("n") - F.col("largest.n")) < leaders)
+        members = members.join(sizes, "bucket").select("bucket", "key", "group", leads.alias("leads")).checkpoint()
         if members.isEmpty():
             return groups
+        ahead = members.where("leads").select("bucket", F.col("key").alias("leader"), F.col("group").alias("leading"))
+        pairs = members.join(ahead, "bucket").where("group <> leading").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
+        path = work_path(spark, "pairs")
+        pairs.distinct().join(tried, ["a", "b"], "left_anti").write.parquet(path)
+        pairs = spark.read.parquet(path)  # of known size: if small, Spark sends the pairs to the texts
+        tried = tried.union(pairs)
+        new = verified(pairs, texts, similarity).checkpoint()
+        members = members.where("not leads").drop("leads")
+        if not new.isEmpty():
+            links = links.union(new)
+            groups = connected_components(links)
+            members = (
+                members.join(groups, F.col("key") == F.col("node"), "left")
+                .select("bucket", "key", F.coalesce("component", "key").alias("group"))
+            )
+        leaders *= 8
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

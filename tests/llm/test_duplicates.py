@@ -56,6 +56,21 @@ def test_classes_hold_all_links(spark):
     assert drop_near_duplicates(docs.where("false")).collect() == []
 
 
+def test_links_inside_a_large_family_below_the_threshold(spark):
+    base = say(200)
+    texts = [edit(base, 4) for _ in range(500)]
+    texts += [edit(t, 4) for t in texts[:4]]
+    a, b = np.triu_indices(len(texts), 1)
+    column = pa.array(texts)
+    alike = np.concatenate([similarities(column.take(pa.array(a[i:i + 5000])), column.take(pa.array(b[i:i + 5000]))) for i in range(0, len(a), 5000)])
+    want = np.arange(len(texts))
+    for x, y in zip(a[alike >= 0.8], b[alike >= 0.8]):
+        want[want == max(want[x], want[y])] = min(want[x], want[y])
+    assert 4 <= len(texts) - len(set(want)) < 50 and np.median(alike) > 0.6
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(want.tolist()))
+
+
 def test_repeated_passages_go_and_offsets_tell_where(spark):
     passage, phrase = say(60) + ".", "see above."
     texts = [f"{say(20)}. {passage} {say(20)}.", f"{say(15)}.\n{passage.upper().replace('É', 'é')}\n{phrase} {say(9)}", f"{phrase}\n{say(30)}", passage, None, "", passage]
