@@ -1,7 +1,8 @@
 """Substring dedup: remove passages that an earlier document already has.
 
-Lines are cut into sentences, whose normalised forms are grouped by digest over the
-whole corpus.  The earliest occurrence stays.  Later ones go if, with their repeated
+Lines are cut into sentences, and long sentences into pieces at places that their words
+choose, so that equal passages give equal pieces wherever they stand.  Normalised forms
+are grouped by digest over the whole corpus.  The earliest occurrence stays.  Later ones go if, with their repeated
 neighbours, they make a passage of enough words; a repeated phrase on its own stays.
 """
 
@@ -14,23 +15,47 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import BASE, LOWER, WHITE, extended, mix, prefix_hashes, slices, span_hashes, text_bytes, word_spans
+from quarry.llm.spans import BASE, LOWER, WHITE, extended, mix, prefix_hashes, ragged, slices, span_hashes, text_bytes, word_spans
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 #: Words that a removed passage has at least.
 MIN_WORDS = 10
+#: Sentences of at least ``LONG`` words are cut, about once or more in ``PIECE`` words.  With
+#: these lengths, of any 50 words that an earlier text has in a row, at least ten are found.
+LONG, PIECE = 20, 12
 
 NEWLINE = ord("\n")
 STOPS = np.zeros(256, dtype=bool)
 STOPS[[ord(c) for c in ".!?"]] = True
 
 
+def piece_starts(hashes: np.ndarray, sentence: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The words before which long sentences are cut.
+
+    Of each ``PIECE`` words in a row, the one is chosen whose hash with the next word is
+    least.  In a phrase said over and over, only the first choice counts.
+    """
+    if len(hashes) <= PIECE:
+        return np.zeros(0, np.int64)
+    low = np.uint64(0xFFFFFFFF)
+    least = (mix(hashes[:-1] * np.uint64(BASE) + hashes[1:]) & ~low) | np.arange(len(hashes) - 1, dtype=np.uint64)
+    for step in (1, 2, 4, PIECE - 8):
+        least = np.minimum(least[:-step], least[step:])
+    least = least[(sentence[PIECE:] == sentence[:-PIECE]) & (sizes[sentence[PIECE:]] >= LONG)]
+    least = least[np.append(True, least[1:] != least[:-1])[:len(least)]]
+    at = (least & low).astype(np.int64)
+    new = np.ones(len(at), bool)
+    new[1:] = (least[1:] & ~low != least[:-1] & ~low) | (sentence[at[1:]] != sentence[at[:-1]])
+    return at[new]
+
+
 def units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sentences of each text: start and end byte (white space after it included), row, words and hash.
+    """Sentences of each text, long ones in pieces: start and end byte (white space after it included), row, words and hash.
 
     A sentence ends with its line, or with white space after a full stop, question or
-    exclamation mark.  The hash is that of its words in lower case.
+    exclamation mark.  The hash is that of its words in lower case.  That of a piece
+    covers at least ``MIN_WORDS`` words of its sentence, so common short phrases do not match.
     """
     data, rows = text_bytes(column)
     starts, ends, word_rows = word_spans(data, rows, ~WHITE)
@@ -43,10 +68,19 @@ def units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     new = np.ones(len(starts), bool)
     new[1:] = (row_of[1:] != row_of[:-1]) | (lines[1:] != lines[:-1]) | STOPS[data[ends[:-1] - 1]]
     first = np.flatnonzero(new)
+    sizes = np.diff(np.append(first, len(starts)))
+    sentence = np.repeat(np.arange(len(first)), sizes)
+    stops = first + sizes
+    new[piece_starts(hashes, sentence, sizes)] = True
+    first = np.flatnonzero(new)
     counts = np.diff(np.append(first, len(starts)))
-    # The hash of a sentence depends on the order of its words: each is weighted by its place.
-    place = (np.arange(len(starts)) - np.repeat(first, counts)).astype(np.uint64)
-    total = mix(np.add.reduceat(mix(hashes + place * np.uint64(BASE)), first) + counts.astype(np.uint64))
+    long = sizes[sentence[first]] >= LONG
+    from_ = np.where(long, np.minimum(first, stops[sentence[first]] - MIN_WORDS), first)
+    covered = np.where(long, np.maximum(first + counts - from_, MIN_WORDS), counts)
+    # The hash depends on the order of the words: each is weighted by its place.
+    words, begin = ragged(from_, covered), np.cumsum(covered) - covered
+    place = (words - np.repeat(from_, covered)).astype(np.uint64)
+    total = mix(np.add.reduceat(mix(hashes[words] + place * np.uint64(BASE)), begin) + covered.astype(np.uint64))
     return starts[first], np.minimum(np.append(starts[first][1:], len(data)), rows[1:][row_of[first]]), row_of[first], counts, total
 
 

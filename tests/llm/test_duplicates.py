@@ -88,6 +88,18 @@ def test_repeated_passages_go_and_offsets_tell_where(spark):
     assert remove_repeated_passages(docs.where("false")).collect() == []
 
 
+def test_passages_inside_long_sentences(spark):
+    passages = [say(50) for _ in range(300)]
+    first = [f"{say(RNG.randint(0, 40))} {p} {say(RNG.randint(0, 40))}".strip() for p in passages]
+    second = [f"{say(RNG.randint(0, 40))} {p} {say(RNG.randint(0, 40))}".strip() for p in passages]
+    texts = first + second + ["ha " * 200 + say(30)]
+    rows = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()}
+    assert all(rows[i].text == t for i, t in enumerate(first)) and rows[600].text == texts[600]
+    for i, text in enumerate(second):
+        gone = [text[a:b].strip() for a, b in zip(rows[300 + i].removed_starts, rows[300 + i].removed_ends)]
+        assert len(gone) == 1 and len(gone[0].split()) >= 10 and gone[0] in passages[i]
+
+
 def plain_removal(texts: list, length: int) -> list[tuple[int, int, bytes]]:
     seen, out = set(), []
     for text in texts:
