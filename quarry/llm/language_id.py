@@ -206,9 +206,16 @@ def identify_languages(docs: DataFrame, field: Field, text: str = "text") -> Dat
 
 
 def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang", least: float = 0.3) -> DataFrame:
-    """The documents with letters of which one language makes up at least the share ``least``, columns unchanged."""
+    """The documents with letters of which one language makes up at least the share ``least``, columns unchanged.
+
+    The languages are learned from those documents that name theirs.  If none does,
+    nothing tells languages apart, and every document with letters is kept.
+    """
+    field = fit_languages(docs, text, language)
+    if not field.languages:
+        return docs.where(docs[text].rlike(r"\p{L}"))
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs[text].alias("text"))
-    found = identify_languages(packed, fit_languages(docs, text, language))
+    found = identify_languages(packed, field)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("document.*")
 
 

@@ -57,6 +57,12 @@ def test_odd_texts_have_no_language(spark):
     assert keep_identified(unlabelled.where("false")).columns == unlabelled.columns
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    docs = spark.createDataFrame([(1, "one text", None), (2, "еще", None), (3, "12 + 3", None), (4, None, None)], "doc_id int, text string, lang string")
+    kept = keep_identified(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_held_out_languages(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").where("lang is not null")
