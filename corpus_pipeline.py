@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_bpe import encode_texts, read_ranks, tokenizer_from_ranks
+from quarry.llm.byte_bpe import decode_ids, encode_texts, read_ranks, tokenizer_from_ranks
 from quarry.llm.contamination import remove_contaminated
 from quarry.llm.language_id import keep_identified
 from quarry.llm.near_duplicates import drop_near_duplicates
@@ -43,9 +43,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every document, and their number."""
+    """Add the token ids of every document, their number, and the checksum of the bytes they decode to."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return encode_texts(docs, tokenizer_from_ranks(ranks), checksum="ids_sha256").withColumn("n_tokens", F.size("ids"))
+    tokenizer = tokenizer_from_ranks(ranks)
+    encoded = encode_texts(docs, tokenizer, checksum="ids_sha256").withColumn("n_tokens", F.size("ids"))
+    return decode_ids(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

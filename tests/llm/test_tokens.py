@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from corpus_pipeline import encode
 from quarry.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks, token_round_trip, tokenizer_from_ranks
 from quarry.llm.token_files import add_checksum, document_token_index, read_token_files, write_token_files
 from quarry.session import work_path
@@ -50,6 +51,13 @@ def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts, ranks):
         assert row.at == direct.decode_with_offsets(row.ids)[1]
 
 
+def test_last_stage_decodes_what_it_encoded(spark, texts):
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = encode(spark, docs, "").collect()
+    assert len(rows) == len(texts)
+    assert all(r.decoded_sha256 == hashlib.sha256((r.text or "").encode()).hexdigest() for r in rows)
+
+
 def test_unknown_ids_are_refused(spark, ranks):
     with pytest.raises(Exception, match="not in the vocabulary"):
         decode_ids(spark.createDataFrame([([10 ** 6],)], "ids array<int>"), tokenizer_from_ranks(ranks)).collect()
