@@ -169,7 +169,7 @@ def find_passages(
     words; an item without an id is listed as ``None``.  Repeated rows are judged alike.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null")
+    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null").dropDuplicates(["id", "text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + int(size) // block_bytes
     kept = [c for c in docs.columns if c not in FOUND]

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import contamination
 from quarry.llm.contamination import find_passages, hit_words, remove_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -54,6 +55,16 @@ def test_same_as_brute_force(spark, case, block_bytes):
         assert (row.longest > 0) == (hit > 0) and row.longest <= max([0, *(b - a for a, b in zip(row.hit_starts, row.hit_ends))])
 
 
+def test_copies_of_an_item_are_sent_once(spark, monkeypatch):
+    sent = []
+    prepare = contamination.passages
+    monkeypatch.setattr(contamination, "passages", lambda ids, *rest: sent.append(ids) or prepare(ids, *rest))
+    docs = spark.createDataFrame([("so one two three four five six",)], "text string")
+    items = spark.createDataFrame([("a", "one two three four five")] * 500, "item_id string, text string")
+    assert find_passages(docs, items, window=5, block_bytes=1000).first()["items"] == ["a"]
+    assert sent == [["a"]]
+
+
 def test_removal_keeps_columns_and_clean_rows(spark):
     benchmark = spark.createDataFrame([(1, "one two three four five six")], "item_id int, text string")
     rows = [(1, "one two three four five six", 5), (2, "one two three four", 6), (3, None, 7), (4, "so " * 200 + "one two three four five six", 8)]
