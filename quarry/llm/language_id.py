@@ -20,7 +20,7 @@ from quarry.llm.spans import BASE, LOWER, extended, mix, prefix_hashes, ragged,
 from quarry.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Labelled documents for each language, about, that the model is fitted on.
+#: Different labelled texts for each language, about, that the model is fitted on.
 TRAIN_PER_LANGUAGE = 400
 #: Longer texts (bytes) are not used for fitting.
 TRAIN_TEXT_BYTES = 1 << 20
@@ -170,13 +170,13 @@ def fit_field(texts: list[str], languages: list[str], epochs: int = 4, rate: flo
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = TRAIN_PER_LANGUAGE) -> Field:
-    """Fit the model on about ``per_language`` documents of each language, drawn by a hash of the text."""
+    """Fit the model on about ``per_language`` different texts of each language, drawn by a hash."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"), F.octet_length(text).alias("size"))
     rows = rows.where((F.col("size") <= TRAIN_TEXT_BYTES) & F.col("lang").isNotNull())
     share = F.lit(0.0)
-    for r in rows.groupBy("lang").count().collect():  # one row per language
-        share = F.when(F.col("lang") == r.lang, min(1.0, per_language / r["count"])).otherwise(share)
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text", "lang").collect()
+    for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect():  # one row per language
+        share = F.when(F.col("lang") == r.lang, min(1.0, per_language / r.n)).otherwise(share)
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("text", "lang").distinct().collect()
     drawn.sort()
     return fit_field([r.text for r in drawn], [r.lang for r in drawn])
 

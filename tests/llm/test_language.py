@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.language_id import document_languages, fit_field, identify_languages, keep_identified, profiles
+from quarry.llm.language_id import document_languages, fit_field, fit_languages, identify_languages, keep_identified, profiles
 from quarry.llm.language_model import document_scores, score_texts
 
 
@@ -57,6 +57,11 @@ def test_odd_texts_have_no_language(spark):
     assert keep_identified(unlabelled.where("false")).columns == unlabelled.columns
 
 
+def test_languages_of_few_much_copied_texts_are_learned(spark):
+    rows = [(f"{lang} text {i}", lang) for lang in ("first", "second") for i in range(4)] * 300
+    assert fit_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=5).languages == ["first", "second"]
+
+
 def test_unlabelled_documents_with_letters_are_kept(spark):
     docs = spark.createDataFrame([(1, "one text", None), (2, "еще", None), (3, "12 + 3", None), (4, None, None)], "doc_id int, text string, lang string")
     kept = keep_identified(docs)
