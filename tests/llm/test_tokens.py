@@ -9,11 +9,13 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
 from corpus_pipeline import encode
 from quarry.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks, token_round_trip, tokenizer_from_ranks
+from quarry.llm import piece_bpe
 from quarry.llm.token_files import add_checksum, document_token_index, read_token_files, write_token_files
 from quarry.session import work_path
 
@@ -51,6 +53,26 @@ def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts, ranks):
         assert row.at == direct.decode_with_offsets(row.ids)[1]
 
 
+def test_pieces_match_sentencepiece_and_decode(spark, texts):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    direct = sentencepiece.SentencePieceProcessor(model_proto=model)
+    more = ["a" + " " * n + "b" for n in range(40)] + ["▁ ▁▁  x▁ y", "\x00a", "<s></s><unk><0x41>", "文" * 3000]
+    docs = spark.createDataFrame([(i, t, "own column") for i, t in enumerate(texts + more)], "n int, text string, ids string").repartition(3)
+    rows = piece_bpe.decode_ids(piece_bpe.encode_texts(docs, model), model).collect()
+    assert len(rows) == len(texts + more)
+    for row in rows:
+        assert row.ids == direct.encode((texts + more)[row.n] or "")
+        assert row.decoded == direct.decode(row.ids)
+
+
+def test_models_that_change_texts_are_refused():
+    proto = piece_bpe.sentencepiece_model_pb2.ModelProto()
+    proto.normalizer_spec.remove_extra_whitespaces = True
+    with pytest.raises(ValueError, match="changes texts"):
+        piece_bpe.read_prefix_table(proto.SerializeToString())
+
+
 def test_last_stage_decodes_what_it_encoded(spark, texts):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     rows = encode(spark, docs, "").collect()
@@ -103,3 +125,4 @@ def test_tables(spark, data_root):
     count = spark.read.parquet(f"{folder}/documents.parquet").count()
     assert token_round_trip(spark, folder).count() == count
     assert document_token_index(spark, folder).count() == count
+    assert piece_bpe.piece_round_trip(spark, folder).count() == count
