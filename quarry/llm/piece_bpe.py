@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -81,13 +82,16 @@ class PrefixTable:
             else:
                 j += 1
 
+    #: The same for whole vocabularies, with the last pairs remembered: text repeats most of them.
+    stay_apart = lru_cache(maxsize=1 << 17)(may_follow)
+
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``, in which ``SPACE`` stands for each space."""
         last: list[str | None] = [None] * (len(text) + 1)  # None after a character that no piece has
         for end, piece in self.automaton.iter(text):
             if last[end + 1] is None:
                 start = end + 1 - len(piece)
-                if start == 0 or last[start] is None or self.may_follow(last[start], piece):
+                if start == 0 or last[start] is None or self.stay_apart(last[start], piece):
                     last[end + 1] = piece
         found, end = [], len(text)
         while end:
@@ -169,7 +173,9 @@ def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", decoded: str = "
         for batch in batches:
             for start in range(0, batch.num_rows, DECODED_ROWS):
                 part = batch.slice(start, DECODED_ROWS)
-                texts = [processor.decode(i or []) for i in part.column(ids).to_pylist()]
+                flat = part.column(ids).flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(part.column(ids).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                texts = [processor.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + [pa.array(texts, pa.string())], kept + [decoded])
 
     return docs.mapInArrow(decode, extended(docs, kept, {decoded: "string"}))
