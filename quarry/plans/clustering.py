@@ -12,6 +12,7 @@ iterations as aggregations); only the k centres reach the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import plain_double
+from quarry.functions.parsing import plain_double, trim_space
 from quarry.operators.ranges import column_ranges
 from quarry.session import work_path
 from quarry.sources.tables import read_table
@@ -202,8 +203,8 @@ def clean_points(raw: DataFrame, bounds: dict[str, tuple[float, float]] | None =
     """Raw text points with ``reason`` (null for a good row) and parsed features.
 
     A feature fails when it is not plain decimal text, is NaN, or lies outside
-    its inclusive bounds; the label fails when null, empty or one of
-    ``bad_labels`` in any case.
+    its inclusive bounds; the label fails when null, blank or if it contains one
+    of ``bad_labels`` in any case.
     """
     bounds = bounds or POINT_BOUNDS
     parsed = raw
@@ -216,7 +217,7 @@ def clean_points(raw: DataFrame, bounds: dict[str, tuple[float, float]] | None =
         checks.append((~F.col(f"_{f}").between(lo, hi), f"{f} out of range"))
     lab = F.col(label)
     checks.append(
-        (lab.isNull() | (lab == F.lit("")) | F.lower(lab).isin(*[b.lower() for b in bad_labels]), "unusable label")
+        (lab.isNull() | (trim_space(lab) == "") | F.lower(lab).rlike("|".join(re.escape(b.lower()) for b in bad_labels)), "unusable label")
     )
     for cond, why in reversed(checks):
         reason = F.when(cond, F.lit(why)).otherwise(reason)

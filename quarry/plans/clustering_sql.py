@@ -32,5 +32,5 @@ WITH t AS (
 )
 SELECT a, b, LABEL FROM p
 WHERE a BETWEEN -0.98484 AND 1.06882 AND b BETWEEN 0.06052 AND 9.81266
-  AND LABEL IS NOT NULL AND LABEL <> '' AND lower(LABEL) NOT IN ('null', 'error', 'unknown')
+  AND regexp_replace(LABEL, '^\s+|\s+$', '', 'g') <> '' AND NOT regexp_matches(lower(LABEL), 'null|error|unknown')
 """

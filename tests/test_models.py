@@ -148,10 +148,11 @@ def test_silhouette_matches_formula_and_peaks_at_planted_k(spark):
 def test_clean_points_reasons(spark):
     # Made-up dirty point rows.
     rows = [("0.5", "5", "Fatal"), (" 0.25", "1,5", "Ok"), ("NaN", "5", "Ok"), ("-0.98484", "9.81266", "fatal"),
-            ("1.06883", "5", "Ok"), ("0.1", "5", None), ("0.1", "5", "UNKNOWN"), ("0.1", "5", ""), ("error", "5", "Ok")]
+            ("1.06883", "5", "Ok"), ("0.1", "5", None), ("0.1", "5", "UNKNOWN"), ("0.1", "5", ""), ("error", "5", "Ok"),
+            ("0.1", "5", " null "), ("0.1", "5", "  "), ("0.1", "5", "xErrorx")]
     kept, rejected = clustering.split_clean_points(spark.createDataFrame(rows, "a string, b string, LABEL string"))
     assert sorted(tuple(r) for r in kept.collect()) == [(-0.98484, 9.81266, "fatal"), (0.5, 5.0, "Fatal")]
-    assert rejected.count() == 7
+    assert rejected.count() == 10
 
 
 def test_closed_form_equals_mllib(spark, data_root):
