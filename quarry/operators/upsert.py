@@ -4,24 +4,26 @@
 it runs with partial aggregation (a key re-sent a million times is combined
 inside each task before the shuffle) and breaks every tie deterministically.
 
-``merge_latest`` upserts into a Parquet folder partitioned by a bucket of the
-key: only buckets that receive updates are read, merged and rewritten
-(dynamic partition overwrite), so a small batch does not rewrite a large
-table.  Merging is idempotent: merging the same rows again, or a superset of
-earlier input, gives the same table as one merge over everything.
+``merge_latest`` upserts into a table that is cut into buckets of the key.  Only
+the buckets that receive updates are read and merged; they are written anew beside
+the old ones and published together (see ``quarry.operators.versions``), so a merge
+that stops halfway changes nothing.  Merging is idempotent: merging the same rows
+again, or a superset of earlier input, gives the same table as one merge over
+everything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.versions import KEPT, Version, folder_names, new_folder, publish, read_parts, read_version
 from quarry.session import checkpoint_root
 
 BUCKET = "_bucket"
+SUMMARY = "summary"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,14 +34,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
 
 
-def read_latest_table(spark, path: str) -> DataFrame | None:
-    """The table at ``path`` without its bucket column, or None if it does not exist yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+def read_latest_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if it does not exist yet; ``version`` asks for a former one."""
+    parts = read_version(spark, path, version).parts
+    return read_parts(spark, path, [folder for name, folder in parts.items() if name != SUMMARY])
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame | None:
+    """What ``summarise`` gave at the last merge, or None."""
+    parts = read_version(spark, path).parts
+    return read_parts(spark, path, [parts[SUMMARY]] if SUMMARY in parts else [])
 
 
 def merge_latest(
@@ -50,8 +54,10 @@ def merge_latest(
     buckets: int = 64,
     bucket: Column | None = None,
     spread: int = 16,
-) -> None:
-    """Upsert ``updates`` into the Parquet table at ``path``, latest row per key winning.
+    keep: int | None = KEPT,
+    summarise: Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame] | None = None,
+) -> Version:
+    """Upsert ``updates`` into the table at ``path``, latest row per key winning; returns the new version.
 
     Rows are laid out by ``bucket`` (an int expression of the keys) or, by
     default, by a hash of the keys into ``buckets`` buckets.  A layout that
@@ -59,36 +65,41 @@ def merge_latest(
     batch touch only a few buckets.  Each bucket's rows are spread over up to
     ``spread`` tasks (by a hash of the key), so even a bucket holding a large
     share of the table is merged and written in parallel.
+
+    ``summarise(before, after, summary)`` gets the touched buckets' rows before and
+    after the merge and the last summary; its rows are published with the version.
     """
     spark = updates.sparkSession
     if bucket is None:
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
     bucket = bucket.cast("int")
-    staged = updates.withColumn(BUCKET, bucket)
-    current = None
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
-    if current is not None:
-        # At most `buckets` small ints reach the driver; they prune the read to touched buckets.
-        touched = [r[BUCKET] for r in staged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        existing = current.where(F.col(BUCKET).isin(touched)).select(*staged.columns)
-        staged = existing.unionByName(staged)
+    columns = updates.columns
+    current = read_version(spark, path)
+    updates = latest_per_key(updates, keys, order)  # combines re-sent rows inside each task
+    before = updates.limit(0)
+    if current.parts:
+        checkpoint_root(spark)
+        updates = updates.checkpoint()
+        # One small number for each touched bucket, as many as the version's own file holds at most.
+        touched = [str(r[0]) for r in updates.select(bucket).distinct().collect()]
+        if not touched and summarise is None:
+            return current
+        existing = read_parts(spark, path, [current.parts[name] for name in touched if name in current.parts])
+        before = existing.select(*columns) if existing is not None else before
     # `_part` depends only on the key, so grouping by it as well changes no group but lets the
     # aggregate reuse the (bucket, part) partitioning: one shuffle, at most `spread` files per bucket.
-    parted = staged.withColumn("_part", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread)).cast("int"))
-    merged = latest_per_key(parted.repartition(BUCKET, "_part"), [*keys, BUCKET, "_part"], order).drop("_part")
-    if current is not None:
-        # Cut the lineage so the overwrite below does not read the files it replaces.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread)).cast("int")
+    staged = before.unionByName(updates).withColumn(BUCKET, bucket).withColumn("_part", part)
+    merged = latest_per_key(staged.repartition(BUCKET, "_part"), [*keys, BUCKET, "_part"], order).drop("_part")
+    folder = new_folder()
+    merged.write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    prefix = f"{BUCKET}="
+    written = {name.removeprefix(prefix): f"{folder}/{name}" for name in folder_names(spark, f"{path}/{folder}") if name.startswith(prefix)}
+    parts = {**current.parts, **written}
+    if summarise is not None:
+        after = read_parts(spark, path, list(written.values()))
+        last = read_parts(spark, path, [current.parts[SUMMARY]] if SUMMARY in current.parts else [])
+        parts[SUMMARY] = new_folder()
+        summary = summarise(before, after.select(*columns) if after is not None else before, last)
+        summary.coalesce(1).write.parquet(f"{path}/{parts[SUMMARY]}")
+    return publish(spark, path, parts, keep)

@@ -15,11 +15,14 @@ those ranges are rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.money import line_amount
-from quarry.operators.upsert import latest_per_key, merge_latest, read_latest_table
+from quarry.functions.money import TOTAL_TYPE, line_amount, total
+from quarry.operators.upsert import latest_per_key, merge_latest, read_latest_table, read_summary
+from quarry.session import work_path
 from quarry.sources.delimited import read_order_line_files, with_order_ts
 from quarry.sources.tables import read_table
 
@@ -67,11 +70,13 @@ def order_range_bucket(orders_per_bucket: int = ORDERS_PER_BUCKET):
 
 
 def ingest_batch(
-    lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET, batch: str = ""
+    lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET, batch: str = "",
+    order: Sequence[str] = ("SOURCE_FILE",), **options,
 ) -> None:
     """Quarantine the invalid rows of ``lines`` and upsert the valid ones.
 
-    ``batch`` names this load: the same name again replaces its rejected rows.
+    ``batch`` names this load: the same name again replaces its rejected rows.  Of a line's
+    rows the greatest by ``order`` stays; ``options`` go to ``merge_latest``.
     """
     checked = with_rejection_reason(lines)
     rejected = checked.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
@@ -81,7 +86,7 @@ def ingest_batch(
         .partitionBy("batch", "SOURCE_FILE")
         .parquet(quarantine_path)
     )
-    merge_latest(clean_rows(checked), clean_path, KEYS, ["SOURCE_FILE"], bucket=order_range_bucket(orders_per_bucket))
+    merge_latest(clean_rows(checked), clean_path, KEYS, order, bucket=order_range_bucket(orders_per_bucket), **options)
 
 
 def ingest_order_line_files(
@@ -99,6 +104,65 @@ def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
     return table.select(*CLEAN_COLUMNS)
 
 
+LOAD_REPORT = f"version int, n_lines long, n_added long, n_changed long, total_amount {TOTAL_TYPE}"
+
+
+def file_groups(lines: DataFrame, groups: int) -> list[tuple[int, str, str]]:
+    """Cut the drop files, in name order, into ``groups`` of about equal number: ``(group, first file, last file)``.
+
+    Groups are numbered from 1; with fewer files than groups, some numbers have none.
+    """
+    files = lines.select("SOURCE_FILE").distinct()
+    at = F.row_number().over(Window.orderBy("SOURCE_FILE")) - 1  # one row for each drop file
+    group = F.floor(at * groups / F.lit(files.count())) + 1
+    ends = files.select("SOURCE_FILE", group.cast("int").alias("group")).groupBy("group").agg(
+        F.min("SOURCE_FILE").alias("first"), F.max("SOURCE_FILE").alias("last")
+    )
+    return [tuple(r) for r in ends.orderBy("group").collect()]  # at most one row a group
+
+
+def load_in_versions(lines: DataFrame, clean_path: str, quarantine_path: str, loads: int = 10) -> DataFrame:
+    """Load drop files in successive loads, each of which publishes a whole version of the clean table.
+
+    Returns what each load changed: ``version, n_lines, n_added, n_changed, total_amount``.  The
+    report is published with the table, so a job that was stopped goes on after the last load
+    whose version is complete.  All versions stay readable with ``read_latest_table``.
+    """
+    spark = lines.sparkSession
+    done = read_summary(spark, clean_path)
+    loaded = {r.version for r in done.select("version").collect()} if done is not None else set()  # a row for each load
+    for number, first, last in file_groups(lines, loads):
+        if number in loaded:
+            continue
+
+        def changes(before: DataFrame, after: DataFrame, report: DataFrame | None) -> DataFrame:
+            was = before.select(*KEYS, F.struct("STATUS", "amount").alias("was"))
+            joined = after.join(was, KEYS, "left")
+            now = F.struct("STATUS", "amount")
+            step = joined.agg(
+                F.count_if(F.col("was").isNull()).alias("n_added"),
+                F.count_if(F.col("was").isNotNull() & (F.col("was") != now)).alias("n_changed"),
+                (total("amount") - total("was.amount")).alias("gain"),
+            )
+            last = None if report is None else report.orderBy(F.col("version").desc()).first()
+            new = step.select(
+                F.lit(number).alias("version"), (F.lit(last.n_lines if last else 0) + F.col("n_added")).cast("long").alias("n_lines"),
+                "n_added", "n_changed", (F.lit(last.total_amount if last else 0) + F.col("gain")).cast(TOTAL_TYPE).alias("total_amount"),
+            )
+            return new if report is None else report.unionByName(new)
+
+        ingest_batch(
+            lines.where(F.col("SOURCE_FILE").between(first, last)), clean_path, quarantine_path, batch=f"load-{number}",
+            order=["SOURCE_FILE", "STATUS", "amount"], keep=None, summarise=changes,
+        )
+    report = read_summary(spark, clean_path)
+    return report if report is not None else spark.createDataFrame([], LOAD_REPORT)
+
+
+def order_table_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return load_in_versions(read_table(spark, folder, "order_lines"), work_path(spark, "clean"), work_path(spark, "quarantine"))
+
+
 def quarantine_summary(lines: DataFrame) -> DataFrame:
     """Rejected rows per drop file and reason: ``SOURCE_FILE, reason, n_rows``."""
     rejected = with_rejection_reason(lines).where(F.col("reason").isNotNull())

@@ -2,26 +2,24 @@
 
 * Best-selling days: a running sum per day (state holds one row per day, so it
   is bounded by the calendar, not by the number of lines); after every
-  micro-batch the whole top-k is recomputed from that state and written as
-  that batch's snapshot.
+  micro-batch the whole top-k is recomputed from that state and published.
 * Highest distinct (order, amount) pairs: no state store at all.  The top-k of
   a set only changes when better pairs arrive, so each micro-batch combines its
-  own distinct pairs with the previous top-k and writes the new top-k as a
-  snapshot named after the batch id.  A replayed batch reads the snapshot
-  before it and rewrites its own, so output is exactly-once.
+  own distinct pairs with the previous top-k and publishes the new top-k.
+  Pairs that are there already change nothing, so a replayed batch does no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.money import TOTAL_TYPE, total
 from quarry.operators.topk import top_k
+from quarry.operators.versions import latest_snapshot, write_snapshot
 from quarry.plans.sales import with_day_and_amount
-from quarry.streaming.runner import latest_snapshot, stream_writer, with_trigger, write_snapshot
+from quarry.streaming.runner import stream_writer, with_trigger
 
 
 def start_best_selling_days(
@@ -41,7 +39,7 @@ def start_best_selling_days(
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranked = top_k(batch.where(F.col("day").isNotNull()), [F.col("total_sales").desc(), F.col("day").asc()], k)
         board = ranked.select("day", "total_sales", F.col("rank").cast("int"))
-        write_snapshot(board, out_path, batch_id)
+        write_snapshot(board, out_path)
         if show_each_batch:
             print(f"batch {batch_id}")
             read_leaderboard(board.sparkSession, out_path).orderBy("rank").show(k, truncate=False)
@@ -55,18 +53,6 @@ def read_leaderboard(spark: SparkSession, out_path: str) -> DataFrame:
     return latest_snapshot(spark, out_path)
 
 
-def _previous_snapshot(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        snaps = spark.read.parquet(out_path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-    before = snaps.where(F.col("batch_id") < batch_id)
-    last = before.agg(F.max("batch_id")).first()[0]
-    return None if last is None else before.where(F.col("batch_id") == last).drop("batch_id", "rank")
-
-
 def start_top_order_amounts(
     lines: DataFrame,
     out_path: str,
@@ -83,14 +69,11 @@ def start_top_order_amounts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         candidates = batch.distinct()
-        previous = _previous_snapshot(spark, out_path, batch_id)
+        previous = latest_snapshot(spark, out_path)
         if previous is not None:
             candidates = candidates.unionByName(previous.select("ORDERNUMBER", "amount")).distinct()
         ranked = top_k(candidates, [F.col("amount").desc(), F.col("ORDERNUMBER").asc()], k)
-        snapshot = ranked.select("ORDERNUMBER", "amount", F.col("rank").cast("int"))
-        # Materialise before writing: the snapshot folder is also an input of this plan.
-        rows = snapshot.collect()  # at most k rows
-        write_snapshot(spark.createDataFrame(rows, snapshot.schema), out_path, batch_id)
+        write_snapshot(ranked.select("ORDERNUMBER", "amount", F.col("rank").cast("int")), out_path)
 
     writer = stream_writer(pairs, name, checkpoint, "append").foreachBatch(publish)
     return with_trigger(writer, available_now, processing_time).start()

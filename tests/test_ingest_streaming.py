@@ -3,16 +3,19 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import ingest, ingest_sql, sales, text
+from quarry.operators import versions
+from quarry.operators.upsert import merge_latest, read_latest_table
+from quarry.operators.versions import latest_snapshot
+from quarry.plans import ingest, ingest_sql, revenue, sales, text
 from quarry.session import work_path
 from quarry.sources.delimited import DROP_FILE_OPTIONS, order_line_stream
 from quarry.streaming.counts import read_word_counts, read_yearly_totals, start_word_counts, start_yearly_totals
-from quarry.streaming.ingest import start_order_line_ingest
-from quarry.streaming.leaderboard import latest_snapshot, read_leaderboard, start_best_selling_days, start_top_order_amounts
+from quarry.streaming.ingest import read_order_status, start_order_line_ingest, start_order_status
+from quarry.streaming.leaderboard import read_leaderboard, start_best_selling_days, start_top_order_amounts
 from quarry.streaming.runner import run_to_end
-from quarry.plans import revenue
 from tests.conftest import assert_same_rows, table_dirs
 
 
@@ -97,7 +100,7 @@ def test_count_streams_end_equal_to_batch(spark, data_root, tmp_path):
     schema = spark.read.parquet(f"{folder}/text_lines.parquet").schema
     out, ckpt = base + "/words", base + "/words-ckpt"
     run_waves(chunk_files("text_lines"), base + "/land-w",
-              lambda l: start_word_counts(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(l), out, ckpt, buckets=4, name="t_words"))
+              lambda l: start_word_counts(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(l), out, ckpt, max_parts=3, name="t_words"))
     want = text.word_counts(text.text_lines_table(spark, folder))
     got = read_word_counts(spark, out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -111,18 +114,79 @@ def test_count_streams_end_equal_to_batch(spark, data_root, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+ROW = "k bigint, v string, src string"
+
+
+def merge(spark, path, rows, **options):
+    return merge_latest(spark.createDataFrame(rows, ROW), path, ["k"], ["src"], bucket=F.floor(F.col("k") / 10), **options)
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    from quarry.operators.upsert import merge_latest, read_latest_table
+    path = str(tmp_path / "table")
+    first = merge(spark, path, [(1, "a", "f1"), (2, "b", "f1"), (15, "c", "f1")])
+    second = merge(spark, path, [(2, "b2", "f2"), (3, "d", "f2"), (2, "old", "f0")])
+    assert second.parts["1"] == first.parts["1"] and second.parts["0"] != first.parts["0"]
+    assert rows_of(read_latest_table(spark, path)) == [(1, "a", "f1"), (2, "b2", "f2"), (3, "d", "f2"), (15, "c", "f1")]
+    assert rows_of(read_latest_table(spark, path, 1)) == [(1, "a", "f1"), (2, "b", "f1"), (15, "c", "f1")]
+    assert merge(spark, path, []) == second
 
+
+def test_a_merge_stopped_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    merge(spark, path, [(1, "a", "f1")])
+    with monkeypatch.context() as patch:
+        patch.setattr("quarry.operators.upsert.publish", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge(spark, path, [(1, "b", "f2"), (2, "c", "f2")])
+    assert rows_of(read_latest_table(spark, path)) == [(1, "a", "f1")]
+    merge(spark, path, [(1, "b", "f2"), (2, "c", "f2")])
+    assert rows_of(read_latest_table(spark, path)) == [(1, "b", "f2"), (2, "c", "f2")]
+
+
+def test_fifty_batches_leave_no_more_files_than_a_few(spark, tmp_path):
+    path, sizes = str(tmp_path / "table"), []
+    for batch in range(50):
+        merge(spark, path, [(batch % 7, str(batch), f"f{batch:02}")], keep=2)
+        sizes.append(sum(len(files) for _, _, files in os.walk(path)))
+    assert max(sizes[10:]) == max(sizes[10:20])
+    assert len(read_latest_table(spark, path).inputFiles()) <= 7 and len(versions.version_numbers(spark, path)) == 3
+    assert [r[1] for r in rows_of(read_latest_table(spark, path))] == ["49", "43", "44", "45", "46", "47", "48"]
+
+
+def test_versions_of_other_runs_are_left_alone(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
-    schema = "k bigint, v string, src string"
-    bucket = F.floor(F.col("k") / 10)
-    merge_latest(spark.createDataFrame([(1, "a", "f1"), (2, "b", "f1"), (15, "c", "f1")], schema), path, ["k"], ["src"], bucket=bucket)
-    untouched = sorted(os.listdir(os.path.join(path, "_bucket=1")))
-    merge_latest(spark.createDataFrame([(2, "b2", "f2"), (3, "d", "f2"), (2, "old", "f0")], schema), path, ["k"], ["src"], bucket=bucket)
-    assert sorted(os.listdir(os.path.join(path, "_bucket=1"))) == untouched
-    got = sorted(tuple(r) for r in read_latest_table(spark, path).collect())
-    assert got == [(1, "a", "f1"), (2, "b2", "f2"), (3, "d", "f2"), (15, "c", "f1")]
+    merge(spark, path, [(1, "a", "f1")])
+    monkeypatch.setattr(versions, "_made", set())
+    for i in range(3):
+        merge(spark, path, [(1, str(i), f"g{i}")], keep=0)
+    assert versions.version_numbers(spark, path) == [1, 4]
+    assert rows_of(read_latest_table(spark, path, 1)) == [(1, "a", "f1")]
+
+
+def test_loads_report_what_they_changed_and_go_on_after_a_stop(spark, data_root, monkeypatch):
+    for folder in table_dirs(data_root, ("odd", "sf0.001")):
+        lines, clean, quarantine = sales.order_lines_table(spark, folder), work_path(spark, "clean"), work_path(spark, "quarantine")
+        publish, calls = versions.publish, []
+        with monkeypatch.context() as patch:
+            patch.setattr("quarry.operators.upsert.publish", lambda *args: publish(*args) if calls.append(1) or len(calls) < 4 else 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                ingest.load_in_versions(lines, clean, quarantine)
+        assert versions.version_numbers(spark, clean) == [1, 2, 3]
+        assert_same_rows(ingest.load_in_versions(lines, clean, quarantine), ingest_sql.ORDER_TABLE_VERSIONS_SQL, folder)
+        assert len(versions.version_numbers(spark, clean)) == len(ingest.file_groups(lines, 10))
+        assert spark.read.parquet(quarantine).count() == lines.count() - ingest.clean_rows(ingest.with_rejection_reason(lines)).count()
+
+
+def test_live_status_follows_lines_from_one_status_to_another(spark, data_root, tmp_path):
+    folder = table_dirs(data_root, ("odd",))[0]
+    files = write_drop_files(spark, folder, str(tmp_path / "drops"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    run_waves(files, str(tmp_path / "landing"), lambda l: start_order_status(order_line_stream(spark, l, 2), out, ckpt, orders_per_bucket=500))
+    assert_same_rows(read_order_status(spark, out), ingest_sql.LIVE_ORDER_STATUS_SQL, folder)
 
 
 def test_rejected_rows_of_a_file_in_two_batches_are_all_kept(spark, data_root):
