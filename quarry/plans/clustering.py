@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import plain_double, trim_space
 from quarry.operators.ranges import column_ranges
 from quarry.session import work_path
+from quarry.sources.delimited import DISTINCT_EMPTY_READ_OPTIONS, read_delimited
 from quarry.sources.tables import read_table
 
 SEED = 1
@@ -89,7 +91,8 @@ def best_kmeans(points: DataFrame, column: str, k: int, seed: int = SEED, max_it
         featuresCol=column, predictionCol="_cluster", k=k, maxIter=max_iter, tol=TOLERANCE,
         initSteps=INIT_STEPS, distanceMeasure="euclidean",
     )
-    models = [km.copy({km.seed: seed + start}).fit(points) for start in range(STARTS)]
+    with ThreadPool(STARTS) as starts:  # the fits share the cluster's cores
+        models = starts.map(lambda start: km.copy({km.seed: seed + start}).fit(points), range(STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
@@ -234,6 +237,52 @@ def split_clean_points(raw: DataFrame, bounds: dict[str, tuple[float, float]] |
     return kept, rejected
 
 
+def cluster_report(points: DataFrame, features: Sequence[str], low: int = 2, high: int = 13, tolerance: float = 0.05) -> DataFrame:
+    """Choose the number of clusters and describe each: centre, ``n_points`` and ``fatal_share``.
+
+    The smallest k whose mean silhouette is within ``tolerance`` of the best is taken; the
+    silhouette of every k is printed.  Clusters are numbered by ascending centre.
+    """
+    sweep = silhouette_sweep(points, features, low, high).orderBy("k").collect()  # one row for each k
+    for row in sweep:
+        print(f"k = {row.k}: silhouette {row.silhouette:.4f}")
+    best = max(row.silhouette for row in sweep)
+    k = min(row.k for row in sweep if row.silhouette >= best - tolerance)
+    clustering = fit_clusters(points, features, k)
+    shares = class_shares(clustering, encode_label(points))
+    return centres_frame(clustering).join(shares, "cluster").select("cluster", *features, "n_points", "fatal_share")
+
+
+def cluster_point_files(spark: SparkSession, path: str, rejected_path: str) -> DataFrame:
+    """The cluster report of comma-separated point files; rows that can't be used go to ``rejected_path`` with a reason."""
+    raw = read_delimited(spark, path, schema="a string, b string, LABEL string", quote='"', escape='"', **DISTINCT_EMPTY_READ_OPTIONS)
+    kept, rejected = split_clean_points(raw)
+    rejected.write.mode("errorifexists").parquet(rejected_path)
+    return cluster_report(kept, list(POINT_BOUNDS))
+
+
+def fatal_risk(points: DataFrame, features: Sequence[str], k: int = 10, label: str = "LABEL") -> DataFrame:
+    """``points`` with ``risk``: how likely a point at that place is of the target class, judged by other points.
+
+    Places are cut into ``k`` clusters; the risk is the target's share among the cluster's points,
+    without those at the very same place, so no point's own label counts.  Where no other
+    points are left, it is the share among all others, and one half for a single place.
+    """
+    placed = assign(fit_clusters(points, features, k), encode_label(points, label))
+    here = placed.groupBy("cluster", *features).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label_code") == 0).alias("hits"))
+    clusters = here.groupBy("cluster").agg(F.sum("n").alias("n_near"), F.sum("hits").alias("hits_near"))
+    everywhere = clusters.agg(F.sum("n_near"), F.sum("hits_near")).first()
+
+    def share(hits: Column, n: Column) -> Column:
+        return F.when(n > F.col("n"), (hits - F.col("hits")) / (n - F.col("n")))
+
+    risk = F.coalesce(
+        share(F.col("hits_near"), F.col("n_near")), share(F.lit(everywhere[1]), F.lit(everywhere[0])), F.lit(0.5)
+    )
+    places = here.join(clusters, "cluster").select(*features, risk.alias("risk"))  # a place lies in one cluster
+    return points.join(places, list(features))
+
+
 # ---------------------------------------------------------------------------
 # Bindings to a folder of tables.
 
@@ -320,6 +369,17 @@ def clean_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return kept
 
 
+def fatal_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk at each clean raw point; prints its mean squared error, and writes rejected rows to a folder of their own."""
+    kept, rejected = split_clean_points(read_table(spark, folder, "points2d_raw"))
+    quarantine = work_path(spark, "rejected-points")
+    rejected.write.mode("errorifexists").parquet(quarantine)
+    found = fatal_risk(kept, FEATURES_2D).select("a", "b", "LABEL", "risk")
+    miss = F.col("risk") - (F.col("LABEL") == TARGET_LABEL).cast("int")
+    print(f"mean squared error {found.agg(F.avg(miss * miss)).first()[0]}; rejected rows written to {quarantine}")
+    return found
+
+
 def cluster_centres_from_raw_job(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw points (rejected rows written to a quarantine folder), then cluster."""
     kept, rejected = split_clean_points(read_table(spark, folder, "points2d_raw"))
