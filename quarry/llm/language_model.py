@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import BASE, LOWER, WHITE, extended, mix, prefix_hashes, slices, span_hashes, text_bytes, word_spans
+from quarry.llm.spans import SMALL_BYTES, BASE, LOWER, WHITE, extended, mix, prefix_hashes, slices, span_hashes, text_bytes, word_spans
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
@@ -143,7 +143,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     """Occurrences of every token in column ``text``: ``token`` (hash), ``kind`` (class) and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", size=SMALL_BYTES):
             tokens, kinds, _ = token_stream(batch.column("text"))
             found, first, n = np.unique(tokens, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(kinds[first].astype(np.int32)), pa.array(n)], ["token", "kind", "n"])
@@ -193,7 +193,7 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, model = shared.value[0], Model(*(w.copy() for w in shared.value[1]))
         paces, seen = Model(*(np.full_like(w, 1.0) for w in model)), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", size=SMALL_BYTES):
             tokens, kinds, rows = token_stream(batch.column("text"))
             improve(model, paces, tokens, kinds, known_slots(known, tokens)[1], rows)
             seen += len(tokens)
@@ -238,11 +238,11 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", known: in
     counts = count_tokens(texts).checkpoint()
     vocabulary = vocabulary_of(counts, known)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, fit_model(texts, vocabulary)))
-    made = names | {"rare": "array<bigint>"}
+    made = names | {"__rare": "array<bigint>"}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_known, model = shared.value
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, size=SMALL_BYTES):
             tokens, kinds, rows = token_stream(batch.column(text))
             n, slots = known_slots(words_known, tokens)
             hashed, before = history(tokens, kinds, rows)
@@ -269,12 +269,12 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", known: in
         scored = scored.drop(text)
     scored = scored.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
     rare = (
-        scored.select("__row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token")
-        .groupBy("__row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+        scored.select("__row", F.explode("__rare").alias("token")).join(counts.select("token", "n"), "token")
+        .groupBy("__row").agg(F.count("*").alias("__more"), F.sum(F.log10(F.col("n") + 1)).alias("__gain"))
     )
-    gain = F.coalesce("gain", F.lit(0.0))
+    gain = F.coalesce("__gain", F.lit(0.0))
     return scored.join(rare, "__row", "left").select(
-        *[c for c in kept if c != text], "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), "train_tokens",
+        *[c for c in kept if c != text], "n_tokens", (F.col("n_known") + F.coalesce("__more", F.lit(0))).alias("n_known"), "train_tokens",
         (F.col("base_score") + gain).alias("base_score"), (F.col("score") + gain).alias("score"),
     )
 

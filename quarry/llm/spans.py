@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once.  A longer document is a slice of its own.
 SLICE_BYTES = 4 << 20
+#: The same for work that takes many bytes of memory for each byte of text.
+SMALL_BYTES = 1 << 20
 
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -44,10 +46,10 @@ def extended(docs: DataFrame, kept: list[str], new: dict[str, str]) -> StructTyp
     return StructType([own[c] for c in kept] + StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in new.items())).fields)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that ``column`` holds about ``size`` bytes in each."""
+def slices(batches: Iterator[pa.RecordBatch], *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that the text ``columns`` together hold about ``size`` bytes in each."""
     for batch in batches:
-        ends = text_bytes(batch.column(column))[1]
+        ends = sum(text_bytes(batch.column(c))[1] for c in columns)
         row = 0
         while row < batch.num_rows:
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, side="right")) - 1)
@@ -94,7 +96,7 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     n = len(data)
     if len(_powers[0]) <= n:
         for i, base in enumerate((BASE, BASE_INVERSE)):
-            powers = np.full(max(n, SLICE_BYTES) + 1, base, dtype=np.uint64)
+            powers = np.full(max(n, SMALL_BYTES) + 1, base, dtype=np.uint64)
             powers[0] = 1
             _powers[i] = np.multiply.accumulate(powers)
     sums = np.zeros(n + 1, dtype=np.uint64)

@@ -81,7 +81,8 @@ def test_counts_and_base_scores(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["a", "B", "b", "é", "longer", "w%d" % rng.randint(0, 40)], k=rng.randint(0, 30))) for _ in range(80)]
     texts += [None, "", " \t\n", texts[0], texts[0], "x" * 50_000]
-    docs = spark.createDataFrame([(i, t, i % 4 > 0, "mine") for i, t in enumerate(texts)], "n int, text string, train boolean, score string").repartition(3)
+    own = "n int, text string, train boolean, score string, more int, gain int, rare int"
+    docs = spark.createDataFrame([(i, t, i % 4 > 0, "mine", 1, 2, 3) for i, t in enumerate(texts)], own).repartition(3)
     split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None]
     counts = Counter(w for i, t in enumerate(texts) if i % 4 for w in split(t))
     total = sum(counts.values())
