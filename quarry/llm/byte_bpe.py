@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from quarry.llm.chunk_cache import ChunkCache
-from quarry.llm.spans import WHITE, extended, ragged, slices, text_bytes
+from quarry.llm.spans import SMALL_BYTES, WHITE, extended, ragged, slices, text_bytes
 from quarry.sources.tables import read_table
 
 #: How texts are cut before merging; no token crosses a cut.
@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Lead bytes of the characters among which Unicode's other white space lies.
 MAYBE_WHITE_2, MAYBE_WHITE_3 = [0xC2], [0xE1, 0xE2, 0xE3]
 
+#: Ids decoded at once.
+DECODED_IDS = 1 << 18
+
 _cache: dict[str, ChunkCache] = {}
 
 
@@ -113,7 +116,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = chunk_cache(shared.value)
         lengths = np.array([len(t) for t in token_bytes(shared.value)], np.int64) if char_starts else None
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, size=SMALL_BYTES):
             data, rows = text_bytes(batch.column(text))
             starts = chunk_starts(data, rows)
             found, counts = cache.lookup(data, starts, np.append(starts[1:], len(data)))
@@ -132,6 +135,15 @@ def encode_texts(
     return docs.mapInArrow(encode, extended(docs, kept, new))
 
 
+def short_lists(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that each holds about ``DECODED_IDS`` ids."""
+    for batch in batches:
+        ends = np.cumsum(batch.column(column).value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // DECODED_IDS)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids in ``ids`` stand for as binary column ``decoded``.
 
@@ -145,14 +157,15 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str =
         counts = np.array([len(t) for t in shared.value], np.int64)
         pool = np.frombuffer(b"".join(shared.value), np.uint8)
         starts = np.cumsum(counts) - counts
-        for batch in batches:
+        for batch in short_lists(batches, ids):
             column = batch.column(ids)
             flat = column.flatten().to_numpy(zero_copy_only=False)
             if len(flat) and not (0 <= flat.min() and flat.max() < len(counts) and counts[flat].all()):
                 raise ValueError(f"{ids} holds a token id that is not in the vocabulary")
             ends = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             edges = np.concatenate([[0], np.cumsum(counts[flat])])[ends].astype(np.int32)
-            data = pool[ragged(starts[flat], counts[flat])]
+            pieces = [flat[a:a + DECODED_IDS] for a in range(0, len(flat), DECODED_IDS)]
+            data = np.concatenate([pool[ragged(starts[piece], counts[piece])] for piece in pieces] or [pool[:0]])
             out = pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(edges), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [out], kept + [decoded])
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from quarry.llm.spans import prefix_hashes, ragged, span_hashes
+from quarry.llm.spans import SMALL_BYTES, prefix_hashes, ragged, span_hashes
 
 
 class ChunkCache:
@@ -65,7 +65,19 @@ class ChunkCache:
             at[left] = (at[left] + 1) & (len(self.keys) - 1)
 
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the stretches ``data[starts[i]:ends[i]]`` in order, and the number of ids of each."""
+        """All ids of the stretches ``data[starts[i]:ends[i]]`` in order, and the number of ids of each.
+
+        Long texts are taken a piece at a time, which bounds the memory for hashes.
+        """
+        cuts = np.flatnonzero(np.diff(starts // SMALL_BYTES)) + 1
+        edges = [0, *cuts.tolist(), len(starts)]
+        found = []
+        for a, b in zip(edges, edges[1:]):
+            first = starts[a] if a < b else 0
+            found.append(self._lookup(data[first:ends[b - 1] if a < b else 0], starts[a:b] - first, ends[a:b] - first))
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([counts for _, counts in found])
+
+    def _lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = span_hashes(prefix_hashes(data), starts, ends)
         hashes[hashes == 0] = 1
         slots = self._slots(hashes)

@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from quarry.llm.chunk_cache import ChunkCache
-from quarry.llm.spans import extended, slices, text_bytes
+from quarry.llm.spans import SMALL_BYTES, extended, slices, text_bytes
 from quarry.sources.tables import read_table
 
 #: The character that stands for a space inside pieces.
 SPACE = "▁"
 
-#: Bytes of text encoded, and rows decoded, at once.
-SLICE_BYTES, DECODED_ROWS = 1 << 20, 200
+#: Rows decoded at once.
+DECODED_ROWS = 200
 
 _cache: dict[int, ChunkCache] = {}
 
@@ -151,7 +151,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", ids: str = "
             _cache.clear()
             _cache[id(table)] = ChunkCache(lambda texts: [table.encode(t.replace(" ", SPACE)) for t in texts])
         cache = _cache[id(table)]
-        for batch in slices(batches, text, SLICE_BYTES):
+        for batch in slices(batches, text, size=SMALL_BYTES):
             column = batch.column(text).fill_null("")
             data, rows = text_bytes(pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise("", column, " ")))
             starts = stretches(data, rows, table.cuts_at_spaces)

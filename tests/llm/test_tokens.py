@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import encode
 from quarry.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks, token_round_trip, tokenizer_from_ranks
-from quarry.llm import piece_bpe
+from quarry.llm import chunk_cache, piece_bpe
 from quarry.llm.token_files import add_checksum, document_token_index, read_token_files, write_token_files
 from quarry.session import work_path
 
@@ -73,6 +73,16 @@ def test_models_that_change_texts_are_refused():
         piece_bpe.read_prefix_table(proto.SerializeToString())
 
 
+def test_long_texts_are_looked_up_in_pieces(monkeypatch):
+    monkeypatch.setattr(chunk_cache, "SMALL_BYTES", 16)
+    words = [f"w{i % 37}" * (1 + i % 9) for i in range(500)]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w) for w in words])
+    cache = chunk_cache.ChunkCache(lambda texts: [[int(w.split("w")[1]), len(w)] for w in texts], 64)
+    ids, counts = cache.lookup(data, ends - [len(w) for w in words], ends)
+    assert ids.tolist() == [n for i, w in enumerate(words) for n in (i % 37, len(w))] and counts.tolist() == [2] * 500
+
+
 def test_last_stage_decodes_what_it_encoded(spark, texts):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     rows = encode(spark, docs, "").collect()
