@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.chunk_cache import ChunkCache
-from quarry.llm.spans import WHITE, extended, slices, text_bytes, word_spans
+from quarry.llm.spans import SMALL_BYTES, WHITE, extended, slices, text_bytes, word_spans
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, before = word_cache(shared.value), 0
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, size=SMALL_BYTES):
             data, offsets = text_bytes(batch.column(text))
             starts, ends, words = word_spans(data, offsets, ~WHITE)
             found, counts = cache.lookup(data, starts, ends)
