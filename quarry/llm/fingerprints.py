@@ -11,9 +11,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quarry.llm.spans import BASE, extended, mix, prefix_hashes, slices, span_hashes, text_bytes
+from quarry.llm.spans import BASE, SMALL_BYTES, extended, mix, prefix_hashes, slices, span_hashes, text_bytes
 
 BINS = 64
 KMER_BYTES = 5
@@ -66,6 +67,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(filled > 0, ((a == b) & (a > 0)).sum(axis=1) / np.maximum(filled, 1), 1.0)
 
 
+def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", following: str = "next") -> DataFrame:
+    """``doc_id``, ``text`` and the text of the document with the next higher id; after the last, the first's.
+
+    Null texts are empty.  Ids are cut into ranges of about equal size, each of which also
+    gets the first document of the range after it, so no task sees more than a range.
+    """
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.percentile_approx(doc_id, [i / n for i in range(n)])).first()[0]
+    firsts = F.array(*[F.lit(i) for i in sorted(set(cuts or [0]))])
+    own = F.size(F.filter(firsts, lambda first: first <= F.col(doc_id))) - 1
+    ranges = F.when(F.array_contains(firsts, F.col(doc_id)), F.array(own, F.pmod(own - 1, F.size(firsts)))).otherwise(F.array(own))
+    dealt = docs.select(doc_id, F.coalesce(text, F.lit("")).alias(text), F.posexplode(ranges).alias("__ahead", "__range"))
+    after = F.lead(text).over(Window.partitionBy("__range").orderBy("__ahead", doc_id))
+    return dealt.select(doc_id, text, "__ahead", after.alias(following)).where("__ahead = 0").drop("__ahead")
+
+
 def compare_fingerprints(docs: DataFrame, text: str = "text", others: Sequence[str] = ()) -> DataFrame:
     """Add the fingerprint of ``text``, and how like it the texts of other columns are.
 
@@ -80,7 +97,7 @@ def compare_fingerprints(docs: DataFrame, text: str = "text", others: Sequence[s
     spell = lambda prints: pa.array([row.tobytes().hex() for row in prints.astype(">u4")], pa.string())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, *others, size=SMALL_BYTES):
             own = order_minhash(batch.column(text))
             columns = [spell(own)]
             for c in others:

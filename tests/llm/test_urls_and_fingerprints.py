@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
-from quarry.llm.fingerprints import compare_fingerprints
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from quarry.llm.fingerprints import compare_fingerprints, order_minhash, with_next_text
+from quarry.llm.spans import BASE, mix, prefix_hashes, span_hashes
 from quarry.llm.url_filter import judge_urls, page_links
 
 
@@ -48,3 +54,35 @@ def test_likeness_falls_with_edits_and_changed_order(spark):
     assert near["edited"] > 0.85 > near["turned"] > near["shuffled"]
     assert rows[1].near_same == 1 and rows[1].fingerprint == rows[1].empty_fingerprint
     assert compare_fingerprints(docs.where("false"), others=["same"]).collect() == []
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 300])
+def test_next_texts(spark, n):
+    ids = random.Random(n).sample(range(-500, 500), n)
+    docs = spark.createDataFrame([(i, f"text {i}" if i % 5 else None, 0) for i in ids], "doc_id int, text string, next int").repartition(4)
+    after = dict(zip(sorted(ids), sorted(ids)[1:] + sorted(ids)[:1]))
+    text = lambda i: f"text {i}" if i % 5 else ""
+    assert sorted(tuple(r) for r in with_next_text(docs).collect()) == sorted((i, text(i), text(after[i])) for i in ids)
+
+
+def plain_order_minhash(text: str) -> list[tuple]:
+    """The two least k-mers of each bin in text order, by the module's own hash of one k-mer."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    seen, bins = Counter(), {}
+    for place in range(max(len(data) - 4, 1) if len(data) else 0):
+        kmer = data[place:place + 5]
+        code = int(span_hashes(prefix_hashes(kmer), np.array([0]), np.array([len(kmer)]))[0]) >> 24
+        numbered = int(mix(np.array([code * BASE + seen[code] & 0xFFFFFFFFFFFFFFFF], np.uint64))[0])
+        seen[code] += 1
+        bins.setdefault(numbered % 64, []).append((numbered >> 24, place))
+    return [tuple(h for h, _ in sorted(sorted(bins[b])[:2], key=lambda x: x[1])) if b in bins else () for b in range(64)]
+
+
+def test_fingerprints_agree_where_plain_ones_do():
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abc ", k=n)) for n in (3, 40, 400)] + ["aaaaaaaaaaaaaaa", "é" * 9, ""]
+    texts += [t[:len(t) // 2] + "x" + t[len(t) // 2:] for t in texts]
+    found, plain = order_minhash(pa.array(texts)), [plain_order_minhash(t) for t in texts]
+    for i in range(len(texts)):
+        for j in range(i):
+            assert (found[i] == found[j]).tolist() == [a == b for a, b in zip(plain[i], plain[j])]
