@@ -127,12 +127,13 @@ def match_shard(column: pa.Array, wanted: Passages) -> list[pa.Array]:
     order = suffix_array(words, depth)
     longest, first, last = search(np.append(words, np.zeros(depth + 1, np.int64)), order, wanted)
     hit = np.flatnonzero(last[1] > first[1])
-    (at_longest, longest_of), (at, which) = (
-        (place[order[ragged(a[hit], b[hit] - a[hit])]], np.repeat(hit, b[hit] - a[hit])) for a, b in zip(first, last)
-    )
+    # Equal windows share one range of the array, so each place is listed once, however often an item repeats itself.
+    ranges, range_of = np.unique(np.stack([first[1, hit], last[1, hit], wanted.needed[hit]]), axis=1, return_inverse=True)
+    range_of, sizes = range_of.ravel(), ranges[1] - ranges[0]
+    at, which = place[order[ragged(ranges[0], sizes)]], np.repeat(np.arange(len(sizes)), sizes)
     marks = np.zeros(len(number) + 1, np.int64)
     np.add.at(marks, at, 1)
-    np.add.at(marks, at + wanted.needed[which], -1)
+    np.add.at(marks, at + ranges[2][which], -1)
     covered = np.concatenate([[False], np.cumsum(marks)[:-1] > 0, [False]])
     split = rows[1:-1][(rows[1:-1] > 0) & (rows[1:-1] < len(number))]
     split = np.unique(split[covered[split] & covered[split + 1]])
@@ -141,11 +142,15 @@ def match_shard(column: pa.Array, wanted: Passages) -> list[pa.Array]:
     spans = np.searchsorted(starts, rows).astype(np.int32)
     base = rows[:-1][np.searchsorted(rows, starts, side="right") - 1] if len(starts) else starts
     items: list[set] = [set() for _ in range(len(column))]
-    best = np.zeros(len(column), np.int64)
-    np.maximum.at(best, row_of[at], wanted.needed[which])
-    np.maximum.at(best, row_of[at_longest], longest[longest_of])
-    for row, item in set(zip(row_of[at].tolist(), wanted.items[which].tolist())):
-        items[row].add(item)
+    best, matched = np.zeros(len(column), np.int64), np.zeros(len(order), np.int64)
+    for length, a, b in np.unique(np.stack([longest[hit], first[0, hit], last[0, hit]]), axis=1).T:  # longer ones last
+        matched[a:b] = length
+    np.maximum.at(best, row_of[place[order[matched > 0]]], matched[matched > 0])
+    names: list[set] = [set() for _ in sizes]
+    for i, item in zip(range_of.tolist(), wanted.items[hit].tolist()):
+        names[i].add(item)
+    for row, i in np.unique(np.stack([row_of[at], which]), axis=1).T.tolist():
+        items[row] |= names[i]
     return [
         pa.array(np.diff(rows)),
         pa.ListArray.from_arrays(spans, pa.array((starts - base).astype(np.int32))),
@@ -207,12 +212,12 @@ def find_passages(
            concat(slice(done, 1, size(done) - 1), array(named_struct(
                'hit_starts', element_at(done, -1).hit_starts, 'hit_ends', greatest(s.hit_ends, element_at(done, -1).hit_ends)))),
            concat(done, array(s))))""")
-    found = found.select("key", merged.alias("spans"), "items", "longest")
+    found = found.select("key", merged.alias("__spans"), "items", "longest")
     every = match(0).drop("hit_starts", "hit_ends", "items", "longest").withColumn("__key", key)
     return every.join(found, every["__key"] == found["key"], "left").select(
         *[every[c] for c in kept], "n_words",
-        F.coalesce("spans.hit_starts", F.array().cast("array<int>")).alias("hit_starts"),
-        F.coalesce("spans.hit_ends", F.array().cast("array<int>")).alias("hit_ends"),
+        F.coalesce("__spans.hit_starts", F.array().cast("array<int>")).alias("hit_starts"),
+        F.coalesce("__spans.hit_ends", F.array().cast("array<int>")).alias("hit_ends"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("longest", F.lit(0)).cast("long").alias("longest"),
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def case():
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_same_as_brute_force(spark, case, block_bytes):
     items, docs = case
-    table = spark.createDataFrame([(i, d, "mine") for i, d in enumerate(docs)], "n int, text string, items string").repartition(3)
+    table = spark.createDataFrame([(i, d, "mine", 1) for i, d in enumerate(docs)], "n int, text string, items string, spans int").repartition(3)
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     found = find_passages(table, benchmark, window=5, block_bytes=block_bytes).withColumn("n_hit", hit_words()).collect()
     assert len(found) == len(docs)
@@ -55,6 +57,16 @@ def test_same_as_brute_force(spark, case, block_bytes):
         assert (row.longest > 0) == (hit > 0) and row.longest <= max([0, *(b - a for a, b in zip(row.hit_starts, row.hit_ends))])
 
 
+def test_a_word_repeated_on_both_sides_takes_little_memory():
+    wanted = contamination.passages([1, 2], ["so " * 800, "so " * 12 + "it"], 13)
+    tracemalloc.start()
+    n, starts, ends, items, longest = contamination.match_shard(pa.array(["so " * 50_000 + "it", "so it"]), wanted)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (starts.to_pylist(), ends.to_pylist(), items.to_pylist()) == ([[0], []], [[50_001], []], [["1", "2"], []])
+    assert longest.to_pylist() == [800, 0] and peak < 100 << 20
+
+
 def test_copies_of_an_item_are_sent_once(spark, monkeypatch):
     sent = []
     prepare = contamination.passages
