@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.spans import extended, mix, prefix_hashes, ragged, slices, span_hashes, text_bytes
+from quarry.session import work_path
 from quarry.sources.tables import read_table
 
 LENGTH = 100
@@ -169,7 +170,7 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Earlier: in a document with a smaller id (null is smallest) or further up in the
     same one; overlaps count, and strings are judged on the input.  Adds ``kept``
     (binary: a cut may split a character), ``n_removed`` and ``n_spans``; columns with
-    these names are replaced.  A null text is empty.  Rows equal in id and text count
+    these names are replaced.  Ids are integers.  A null text is empty.  Rows equal in id and text count
     as one document.
     """
     new = {"kept": "binary", "n_removed": "long", "n_spans": "long"}
@@ -191,7 +192,10 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Ranges of whole sort keys, so that a frequent sample is spread over several tasks.
     order = ["sample", "context", "id", "twin", "first"]
     runs = texts.select("id", "twin", F.col("document.bytes").alias("bytes")).mapInArrow(find, "id long, twin int, first int, count int, sample long, context long")
-    judged = runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(judge_runs, "id long, twin int, first int, count int, edge boolean")
+    judged = work_path(docs.sparkSession, "repeated-runs")
+    found = runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(judge_runs, "id long, twin int, first int, count int, edge boolean")
+    found.write.parquet(judged)  # few are left; both uses below read these, not the sorted runs again
+    judged = docs.sparkSession.read.parquet(judged)
     edges = judged.where("edge").groupBy("id", "twin").agg(F.collect_list(F.struct("first", "count")).alias("runs"))  # runs of one document
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
