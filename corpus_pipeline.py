@@ -31,10 +31,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that an earlier document has; ``n_chars`` follows, and emptied documents go."""
+    """Remove passages that an earlier document has; ``n_chars``, if there, follows, and emptied documents go."""
     left = remove_repeated_passages(docs)
     left = left.where("size(removed_starts) = 0 or trim(text) <> ''").select(*docs.columns)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
