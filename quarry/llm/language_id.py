@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import BASE, LOWER, extended, mix, prefix_hashes, ragged, slices, span_hashes, text_bytes, word_spans
+from quarry.llm.spans import BASE, LOWER, SMALL_BYTES, extended, mix, prefix_hashes, ragged, slices, span_hashes, text_bytes, word_spans
 from quarry.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, field: Field, text: str = "text") -> Dat
     docs = docs.select(*kept, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("__letters"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, size=SMALL_BYTES):
             buckets, firsts, words = features(batch.column(text))
             shares = profiles(emissions(buckets, firsts, shared.value.weights), words, shared.value.transitions)
             known = batch.column("__letters").to_numpy(zero_copy_only=False) & (len(names) > 1)
