@@ -117,6 +117,20 @@ def profiles(fits: np.ndarray, words: np.ndarray, transitions: np.ndarray) -> np
     return out / np.maximum(lengths, 1)[:, None]
 
 
+def features_in_pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``features`` of all texts, found for a few at a time, which takes much less memory."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
+    parts = [features(part.column("text")) for part in slices(iter([batch]), "text", size=SMALL_BYTES)]
+    if not parts:
+        return features(batch.column("text"))
+    before = np.cumsum([[0, 0], *[[len(buckets), words[-1]] for buckets, _, words in parts]], axis=0)
+    return (
+        np.concatenate([buckets for buckets, _, _ in parts]),
+        np.concatenate([firsts + b for (_, firsts, _), (b, _) in zip(parts, before)]),
+        np.concatenate([[0], *[words[1:] + w for (_, _, words), (_, w) in zip(parts, before)]]),
+    )
+
+
 def fit_field(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 0.3) -> Field:
     """Fit the model on texts in one language each.
 
@@ -126,7 +140,7 @@ def fit_field(texts: list[str], languages: list[str], epochs: int = 4, rate: flo
     """
     names = sorted(set(languages))
     k = max(len(names), 1)
-    buckets, firsts, words = features(pa.array(texts, pa.large_string()))
+    buckets, firsts, words = features_in_pieces(texts)
     bounds = np.append(firsts, len(buckets))
     labels = np.repeat(np.searchsorted(names, languages) if names else np.zeros(0, np.int64), np.diff(words))
     weights, transitions = np.zeros((BUCKETS, k), np.float32), np.zeros((k, k))

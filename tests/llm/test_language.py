@@ -10,9 +10,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import language_id
 from quarry.llm.language_id import document_languages, fit_field, fit_languages, identify_languages, keep_identified, profiles
 from quarry.llm.language_model import document_scores, score_texts
 
@@ -68,6 +70,15 @@ def test_unlabelled_documents_with_letters_are_kept(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_features_found_in_pieces_are_the_same(monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["one", "два", "x1", "-", "été"], k=rng.randint(0, 30))) for _ in range(60)] + ["", "?"]
+    whole = language_id.features(pa.array(texts, pa.large_string()))
+    monkeypatch.setattr(language_id, "SMALL_BYTES", 100)
+    for a, b in zip(whole, language_id.features_in_pieces(texts)):
+        assert a.tolist() == b.tolist()
+
+
 def test_held_out_languages(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").where("lang is not null")
