@@ -13,6 +13,27 @@ SELECT doc, CAST(row_number() OVER w AS INTEGER) AS rank, word, n, score
 FROM s WINDOW w AS (PARTITION BY doc ORDER BY score DESC, word) QUALIFY row_number() OVER w <= 10
 """
 
+RELATED_ARTICLES_SQL = """
+WITH c AS (
+  SELECT doc, word, COUNT(*) AS n
+  FROM (SELECT doc, unnest(string_split(line, ' ')) AS word FROM text_lines) WHERE word <> '' GROUP BY ALL
+), w AS (
+  SELECT doc, word, n * ln(((SELECT COUNT(DISTINCT doc) FROM text_lines) + 1) / (COUNT(*) OVER (PARTITION BY word) + 1)) AS weight
+  FROM c
+), l AS (
+  SELECT doc, sqrt(SUM(weight * weight)) AS norm FROM w GROUP BY doc
+), p AS (
+  SELECT a.doc, b.doc AS related_doc, SUM(a.weight * b.weight) AS product
+  FROM w a JOIN w b ON a.word = b.word AND a.doc <> b.doc WHERE a.weight > 0 AND b.weight > 0 GROUP BY ALL
+), s AS (
+  SELECT p.doc, related_doc, round(product / x.norm / y.norm, 6) AS similarity
+  FROM p JOIN l x ON x.doc = p.doc JOIN l y ON y.doc = related_doc
+)
+SELECT doc, CAST(row_number() OVER r AS INTEGER) AS rank, related_doc, similarity
+FROM s WHERE similarity > 0
+WINDOW r AS (PARTITION BY doc ORDER BY similarity DESC, related_doc) QUALIFY row_number() OVER r <= 5
+"""
+
 LANGUAGE_CORPUS_REPORT_SQL = r"""
 WITH l AS (
   SELECT lang, unnest(string_split(regexp_replace(text, '\n\z', ''), chr(10))) AS line FROM documents WHERE text <> ''

@@ -15,6 +15,7 @@ CASES = [
     (orders.products_bought_together_job, orders_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (orders.customer_retention_job, orders_sql.CUSTOMER_RETENTION_SQL),
     (articles.article_keywords_job, articles_sql.ARTICLE_KEYWORDS_SQL),
+    (articles.related_articles_job, articles_sql.RELATED_ARTICLES_SQL),
     (articles.language_corpus_report_job, articles_sql.LANGUAGE_CORPUS_REPORT_SQL),
     (climate.weather_monthly_anomalies_job, climate_sql.WEATHER_MONTHLY_ANOMALIES_SQL),
     (climate.warming_trends_job, climate_sql.WARMING_TRENDS_SQL),
@@ -71,3 +72,14 @@ def test_a_steady_rise_is_found_under_the_seasons(spark):
     assert set(found) == {"s", "once"} and found["once"].trend is None and found["once"].std_error is None
     assert abs(found["s"].trend - 3.6525) < 1e-6 and found["s"].std_error < 1e-4
     assert {r.anomaly for r in climate.monthly_anomalies(table.where(F.col("station") == "once")).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("block_weights", [3, 20, 2_000_000])
+def test_related_articles_in_any_number_of_blocks(spark, block_weights):
+    texts = {"a": "red red fox runs", "b": "red fox", "c": "red fox", "d": "blue whale", "e": "blue whale swims", "f": "all", "g": "", "é": "red fox"}
+    lines = spark.createDataFrame([(d, i, f"  {w} the ") for d, t in texts.items() for i, w in enumerate(t.split(" "))] + [(None, 1, "red fox")], "doc string, line_no long, line string")
+    found = {(r.doc, r["rank"]): (r.related_doc, r.similarity) for r in articles.related_articles(lines, 2, block_weights).collect()}
+    assert found["b", 1] == ("c", 1.0) and found["b", 2] == ("é", 1.0) and found["é", 1] == ("b", 1.0)
+    assert found["a", 1][0] == "b" and found["a", 1][1] == found["a", 2][1] and found["a", 2][0] == "c"
+    assert found["d", 1][0] == "e" and ("d", 2) not in found and not {("f", 1), ("g", 1)} & set(found)
+    assert articles.related_articles(lines.where("false")).collect() == []
