@@ -24,7 +24,8 @@ from quarry.sources.tables import read_table
 
 WORDS = 5
 SIMILARITY = 0.8
-#: At similarity 0.8, a pair shares no band once in 300,000.
+#: At similarity 0.8, a pair shares no band once in 300,000.  If all that differs is said over
+#: and over, so that it weighs twice as much as the rest, once in 200.
 BANDS, ROWS = 24, 4
 
 #: Up to so many leaders of a bucket in a round come from any of its groups.
@@ -71,7 +72,8 @@ def prob_minhash(row_of: np.ndarray, shingles: np.ndarray, weights: np.ndarray,
 def band_keys(column: pa.Array, bands: int = BANDS, rows: int = ROWS) -> list[list[int]]:
     """One 64-bit key per band for each text; none for a text without words."""
     row_of, shingles, counts = shingle_sets(column)
-    signature = prob_minhash(row_of, shingles, 1 + np.log(counts), len(column), bands * rows).reshape(len(column), bands, rows)
+    # A repeated shingle weighs more, but less than two: pairs are verified without weights.
+    signature = prob_minhash(row_of, shingles, 2 - 1 / counts, len(column), bands * rows).reshape(len(column), bands, rows)
     keys = np.zeros((len(column), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
     for r in range(rows):
         keys = mix(keys * np.uint64(BASE) + signature[:, :, r])

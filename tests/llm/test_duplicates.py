@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarry.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, prob_minhash, shingle_sets, similarities
+from quarry.llm.near_duplicates import band_keys, drop_near_duplicates, near_duplicate_classes, prob_minhash, shingle_sets, similarities
 from quarry.llm.repeated_bytes import remove_repeated_bytes
 from quarry.llm.repeated_passages import remove_repeated_passages
 
@@ -40,6 +40,13 @@ def test_similarity_is_jaccard_of_five_word_shingles():
     assert len(shingle_sets(pa.array(["x y"]))[0]) == 1
 
 
+def test_texts_that_differ_in_a_much_repeated_block_share_a_band():
+    shared = [say(400) for _ in range(200)]
+    a, b = (pa.array([f"{text} " + f"{say(40)} " * 50 for text in shared]) for _ in range(2))
+    assert similarities(a, b).min() >= 0.8
+    assert np.mean([bool(set(x) & set(y)) for x, y in zip(band_keys(a), band_keys(b))]) > 0.97
+
+
 def test_classes_hold_all_links(spark):
     base = [say(300) for _ in range(25)]
     texts = [t for b in base for t in (b, edit(b, 5), edit(b, 5), b)] + [say(300) for _ in range(40)] + [None, "", "a b", "a b"]
