@@ -1,10 +1,11 @@
 """Language-model scores from a hashed maximum-entropy model.
 
-The chance of a word is that of its class times that of the word in its class.  Both are
-softmaxes over weights of the words before it: single ones, a pair, and ones with gaps,
-hashed into a fixed number of buckets.  Every task improves the weights by gradient steps
-on its share of the corpus; the results are averaged.  Words too rare for weights of
-their own share a slot of their class and are told apart by their counts.
+The chance of a word is that of its class times those of the branches that lead to it in
+the tree of its class.  Each is a softmax over weights of the words before it: single ones,
+a pair, and ones with gaps, hashed into buckets whose number follows the vocabulary.
+Frequent words hang near the root.  Every task improves the weights by gradient steps on
+its share of the corpus; the results are averaged.  Words seen too seldom to learn where
+they stand share a leaf of their class and are told apart by their counts.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from quarry.llm.spans import SMALL_BYTES, BASE, LOWER, WHITE, extended, mix, pre
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
-#: Word classes (by the first two letters), and words of a class that have weights of their own.
-CLASSES, SLOTS = 64, 31
-#: Buckets for the hashed features of the classes.
-BUCKETS = 1 << 14
+#: Word classes (by the first two letters), and branches at every node of their trees.
+CLASSES, BRANCHES = 64, 32
+#: Buckets for the hashed features of the classes, and the most for those of the nodes.
+BUCKETS, NODE_BUCKETS = 1 << 14, 1 << 17
+#: Occurrences from which on a word has a leaf of its own.
+COMMON = 4
 #: Counts that every task gets; those of rarer words are joined.
 KNOWN = 200_000
 BATCH = 8192
@@ -40,18 +43,19 @@ class Vocabulary(NamedTuple):
     distinct: int
     tokens: np.ndarray  #: sorted hashes
     counts: np.ndarray
-    kinds: np.ndarray
-    slots: np.ndarray  #: place of each token in its class; SLOTS for those without one
-    rest: np.ndarray  #: for each class, counts plus distinct tokens in its last slot, plus one for unseen tokens
+    leaves: np.ndarray  #: row in ``paths`` of each token
+    paths: np.ndarray  #: branches (node * BRANCHES + branch) from the root to each leaf, then -1; last come the leaves of other words, one a class
+    rest: np.ndarray  #: for each class, counts plus distinct tokens of its other words, plus one for unseen tokens
+    sizes: np.ndarray  #: for each branch of each node, counts plus distinct tokens below it
 
 
 class Model(NamedTuple):
-    """Weights: class features, class biases, word features (by classes before it), word biases."""
+    """Weights of hashed features and biases: of the classes, and of the branches of the nodes."""
 
     classes: np.ndarray
     class_bias: np.ndarray
-    words: np.ndarray
-    word_bias: np.ndarray
+    nodes: np.ndarray
+    node_bias: np.ndarray
 
 
 def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,9 +69,8 @@ def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, np.insert(kinds, words[1:], 0), words + np.arange(len(words))
 
 
-def history(tokens: np.ndarray, kinds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class features (the three words before, and the last two as a pair) and word features
-    (the classes of the last two words) of every token, as row numbers of the weights."""
+def history(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashed features of every token: the three words before it, and the last two as a pair."""
     place = np.arange(len(tokens)) - np.repeat(rows[:-1], np.diff(rows))
     before = []
     for gap in (1, 2, 3):
@@ -75,22 +78,17 @@ def history(tokens: np.ndarray, kinds: np.ndarray, rows: np.ndarray) -> tuple[np
         moved[gap:] = tokens[:-gap] if len(tokens) > gap else moved[gap:]
         before.append(np.where(place >= gap, moved, END))
     pair = mix(before[0] * np.uint64(BASE) + before[1])
-    hashed = [(mix(h + np.uint64(i)) % np.uint64(BUCKETS)).astype(np.uint16) for i, h in enumerate([*before, pair])]
-    classes = []
-    for gap in (1, 2):
-        moved = np.zeros(len(tokens), np.int64)
-        moved[gap:] = kinds[:-gap] if len(tokens) > gap else moved[gap:]
-        classes.append(np.where(place >= gap, moved, 0) + (gap - 1) * CLASSES)
-    return np.array(hashed), np.array(classes)
-
-
-def known_slots(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count and slot of each token; 0 and the last slot where they are not at hand."""
-    at = np.minimum(np.searchsorted(vocabulary.tokens, tokens), max(len(vocabulary.tokens) - 1, 0))
+    return np.array([mix(h + np.uint64(i)) for i, h in enumerate([*before, pair])])
+
+
+def known_tokens(vocabulary: Vocabulary, tokens: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count of each token, 0 where it is not at hand, and its row in ``paths``."""
+    others = len(vocabulary.paths) - CLASSES + kinds
     if not len(vocabulary.tokens):
-        return np.zeros(len(tokens), np.int64), np.full(len(tokens), SLOTS)
+        return np.zeros(len(tokens), np.int64), others
+    at = np.minimum(np.searchsorted(vocabulary.tokens, tokens), len(vocabulary.tokens) - 1)
     found = vocabulary.tokens[at] == tokens
-    return np.where(found, vocabulary.counts[at], 0), np.where(found, vocabulary.slots[at], SLOTS)
+    return np.where(found, vocabulary.counts[at], 0), np.where(found, vocabulary.leaves[at], others)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -99,14 +97,20 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
-def chances(model: Model, hashed: np.ndarray, before: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of every class, and of every slot in the class that each token has."""
-    classes = model.class_bias + model.classes[hashed[0]]
-    for h in hashed[1:]:
-        classes += model.classes[h]
-    words = model.word_bias[kinds] + model.words[before[0], kinds]
-    words += model.words[before[1], kinds]
-    return softmax(classes), softmax(words)
+def class_chances(model: Model, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of every class after each history, and the weights' rows that were used."""
+    used = (hashed % np.uint64(len(model.classes))).astype(np.uint16)
+    return softmax(model.class_bias + sum(model.classes[u] for u in used)), used
+
+
+def branch_chances(model: Model, hashed: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of every branch of the ``nodes`` after each history, and the weights' rows that were used.
+
+    Features are the last word, the one before it, and both as a pair.
+    """
+    salt = nodes.astype(np.uint64) * np.uint64(BASE)
+    used = (((hashed[[0, 1, 3]] ^ salt) * np.uint64(BASE) >> np.uint64(32)) % np.uint64(len(model.nodes))).astype(np.int32)
+    return softmax(model.node_bias[nodes] + sum(model.nodes[u] for u in used)), used
 
 
 def add_rows(target: np.ndarray, index: np.ndarray, rows: np.ndarray, seen: np.ndarray, rate: float) -> None:
@@ -116,27 +120,26 @@ def add_rows(target: np.ndarray, index: np.ndarray, rows: np.ndarray, seen: np.n
     first = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
     slope = np.add.reduceat(rows[order], first, axis=0)
     at = index[first]
-    seen[at] += slope * slope
-    target[at] += rate * slope / np.sqrt(seen[at])
+    pace = seen[at] + slope * slope
+    seen[at] = pace
+    target[at] += rate * slope / np.sqrt(pace)
 
 
-def improve(model: Model, paces: Model, tokens: np.ndarray, kinds: np.ndarray, slots: np.ndarray, rows: np.ndarray, rate: float = 0.3) -> None:
+def improve(model: Model, paces: Model, tokens: np.ndarray, kinds: np.ndarray, paths: np.ndarray, rows: np.ndarray, rate: float = 0.3) -> None:
     """Gradient steps over a stretch of the corpus, in place."""
-    hashed, before = history(tokens, kinds, rows)
-    flat = (len(model.words) * CLASSES, SLOTS + 1)
+    hashed = history(tokens, rows)
     for a in range(0, len(tokens), BATCH):
         here = slice(a, a + BATCH)
-        kind, slot = kinds[here], slots[here]
-        classes, words = chances(model, hashed[:, here], before[:, here], kind)
-        each = np.arange(len(kind))
-        np.negative(classes, out=classes)
-        np.negative(words, out=words)
-        classes[each, kind] += 1
-        words[each, slot] += 1
-        for h in hashed[:, here]:
-            add_rows(model.classes, h, classes, paces.classes, rate)
-        for b in before[:, here]:
-            add_rows(model.words.reshape(flat), (b * CLASSES + kind).astype(np.uint16), words, paces.words.reshape(flat), rate)
+        token, level = np.nonzero(paths[here] >= 0)
+        nodes, branches = np.divmod(paths[here][token, level], BRANCHES)
+        for (chances, used), right, weights, seen in (
+            (class_chances(model, hashed[:, here]), kinds[here], model.classes, paces.classes),
+            (branch_chances(model, hashed[:, here][:, token], nodes), branches, model.nodes, paces.nodes),
+        ):
+            np.negative(chances, out=chances)
+            chances[np.arange(len(right)), right] += 1
+            for u in used:
+                add_rows(weights, u, chances, seen, rate)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -159,27 +162,50 @@ def vocabulary_of(counts: DataFrame, known: int = KNOWN) -> Vocabulary:
     least = 2 ** min([r.power for r, f in zip(sizes, fit) if f], default=63)
     top = counts.where(F.col("n") >= least).toArrow() if fit.any() else None  # at most ``known`` rows
     tokens, kinds, n = (top.column(c).to_numpy() if top else np.zeros(0, np.int64) for c in ("token", "kind", "n"))
-    order = np.lexsort((tokens, -n, kinds))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
-    slots = np.minimum(place, SLOTS)
     rest = np.ones(CLASSES)
     for r in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        own = (kinds == r.kind) & (slots < SLOTS)
+        own = (kinds == r.kind) & (n >= COMMON)
         rest[r.kind] += r.n + r.types - n[own].sum() - own.sum()
     order = np.argsort(tokens.view(np.uint64))
-    return Vocabulary(sum(r.n for r in sizes), sum(r.types for r in sizes), tokens.view(np.uint64)[order], n[order], kinds[order], slots[order], rest)
+    tokens, kinds, n = tokens.view(np.uint64)[order], kinds[order], n[order]
+    own = n >= COMMON
+    leaves = np.where(own, np.cumsum(own) - 1, own.sum() + kinds)
+    paths, below = tree_paths(np.append(kinds[own], np.arange(CLASSES)), np.append(n[own] + 1, rest))
+    return Vocabulary(sum(r.n for r in sizes), sum(r.types for r in sizes), tokens, n, leaves, paths, rest, below)
+
+
+def tree_paths(kinds: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hang the words of every class into a tree: each one's branches from the root, and the sizes below all branches.
+
+    The largest words of a class hang at its root, whose last branch leads to a tree of
+    equal depth with all others.
+    """
+    order = np.lexsort((-sizes, kinds))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+    many = np.bincount(kinds, minlength=CLASSES)[kinds]
+    at_root = (place < BRANCHES - 1) | (many <= BRANCHES)
+    paths = [kinds * BRANCHES + np.where(at_root, place, BRANCHES - 1)]
+    place, many, first = place - BRANCHES + 1, many - BRANCHES + 1, CLASSES
+    depth = np.ceil(np.log(np.maximum(many, 2)) / np.log(BRANCHES) - 1e-9).astype(np.int64)
+    for level in range(1, 1 + depth[~at_root].max(initial=0)):
+        inside = ~at_root & (level <= depth)
+        digits = place // BRANCHES ** np.maximum(depth - level, 0)
+        nodes, numbers = np.unique((digits // BRANCHES * CLASSES + kinds)[inside], return_inverse=True)
+        path = np.full(len(kinds), -1)
+        path[inside] = (first + numbers) * BRANCHES + digits[inside] % BRANCHES
+        paths.append(path)
+        first += len(nodes)
+    below = sum(np.bincount(path[path >= 0], sizes[path >= 0], first * BRANCHES) for path in paths)
+    return np.stack(paths, axis=1).astype(np.int32), below.reshape(first, BRANCHES)
 
 
 def first_model(vocabulary: Vocabulary) -> Model:
     """A model that knows only how frequent classes and words are."""
-    words = np.ones((CLASSES, SLOTS + 1))
-    own = vocabulary.slots < SLOTS
-    words[vocabulary.kinds[own], vocabulary.slots[own]] += vocabulary.counts[own]
-    words[:, SLOTS] = vocabulary.rest
+    buckets = 1 << int(np.clip(np.ceil(np.log2(4 * vocabulary.distinct + 1)), 10, np.log2(NODE_BUCKETS)))
     return Model(
-        np.zeros((BUCKETS, CLASSES), np.float32), np.log(words.sum(axis=1)).astype(np.float32),
-        np.zeros((2 * CLASSES, CLASSES, SLOTS + 1), np.float32), np.log(words).astype(np.float32),
+        np.zeros((BUCKETS, CLASSES), np.float32), np.log(vocabulary.sizes[:CLASSES].sum(axis=1)).astype(np.float32),
+        np.zeros((buckets, BRANCHES), np.float32), np.log(np.maximum(vocabulary.sizes, 1e-9)).astype(np.float32),
     )
 
 
@@ -187,7 +213,7 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     """Fit on all of column ``text``: every task starts from the counts and passes over its
     texts once; the weights are averaged, each task's by the tokens it has seen."""
     start = first_model(vocabulary)
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))  # bounded by KNOWN and BUCKETS
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))  # bounded by KNOWN, BUCKETS and NODE_BUCKETS
     columns = ["chunk", "tokens", "weights"]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +221,10 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
         paces, seen = Model(*(np.full_like(w, 1.0) for w in model)), 0
         for batch in slices(batches, "text", size=SMALL_BYTES):
             tokens, kinds, rows = token_stream(batch.column("text"))
-            improve(model, paces, tokens, kinds, known_slots(known, tokens)[1], rows)
+            improve(model, paces, tokens, kinds, known.paths[known_tokens(known, tokens, kinds)[1]], rows)
             seen += len(tokens)
         if seen:
-            flat = np.concatenate([model.classes.ravel(), model.words.ravel()]).reshape(CHUNKS, -1)
+            flat = np.concatenate([model.classes.ravel(), model.nodes.ravel()]).reshape(CHUNKS, -1)
             yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([seen] * CHUNKS), pa.array([w.tobytes() for w in flat])], columns)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +245,21 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
         return start
     flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in parts])
     size = start.classes.size
-    return start._replace(classes=flat[:size].reshape(start.classes.shape), words=flat[size:].reshape(start.words.shape))
+    return start._replace(classes=flat[:size].reshape(start.classes.shape), nodes=flat[size:].reshape(start.nodes.shape))
+
+
+def log_chances(model: Model, tokens: np.ndarray, kinds: np.ndarray, paths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """log10 chance of the class and of all branches to the leaf of every token."""
+    hashed, log = history(tokens, rows), np.empty(len(tokens))
+    for a in range(0, len(tokens), BATCH):
+        here = slice(a, a + BATCH)
+        token, level = np.nonzero(paths[here] >= 0)
+        nodes, branches = np.divmod(paths[here][token, level], BRANCHES)
+        classes, _ = class_chances(model, hashed[:, here])
+        chances, _ = branch_chances(model, hashed[:, here][:, token], nodes)
+        branch = np.log10(chances[np.arange(len(token)), branches])
+        log[here] = np.log10(classes[np.arange(len(classes)), kinds[here]]) + np.bincount(token, branch, len(classes))
+    return log
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", known: int = KNOWN) -> DataFrame:
@@ -244,16 +284,10 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", known: in
         words_known, model = shared.value
         for batch in slices(batches, text, size=SMALL_BYTES):
             tokens, kinds, rows = token_stream(batch.column(text))
-            n, slots = known_slots(words_known, tokens)
-            hashed, before = history(tokens, kinds, rows)
-            log = np.empty(len(tokens))
-            for a in range(0, len(tokens), BATCH):
-                here = slice(a, a + BATCH)
-                classes, words = chances(model, hashed[:, here], before[:, here], kinds[here])
-                each = np.arange(len(classes))
-                log[here] = np.log10(classes[each, kinds[here]]) + np.log10(words[each, slots[here]])
-            # Within the last slot of a class, chances follow the counts.
-            log += np.where(slots == SLOTS, np.log10(n + 1) - np.log10(words_known.rest[kinds]), 0)
+            n, at = known_tokens(words_known, tokens, kinds)
+            log = log_chances(model, tokens, kinds, words_known.paths[at], rows)
+            # Within the other words of a class, chances follow the counts.
+            log += np.where(at >= len(words_known.paths) - CLASSES, np.log10(n + 1) - np.log10(words_known.rest[kinds]), 0)
             base = np.log10(n + 1) - np.log10(words_known.total + words_known.distinct + 1)
             rare = n == 0
             total = lambda x: np.add.reduceat(x, rows[:-1])
