@@ -31,6 +31,8 @@ COMMON = 4
 #: Counts that every task gets; those of rarer words are joined.
 KNOWN = 200_000
 BATCH = 8192
+#: Tokens that a task learns from, about: enough that its weights are small beside them.
+TASK_TOKENS = 2_000_000
 #: The token that ends every text, and stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 CHUNKS = 64
@@ -240,7 +242,8 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
             )
 
     kind = "chunk int, tokens long, weights binary"
-    parts = texts.mapInArrow(learn, kind).repartition("chunk").mapInArrow(average, kind).orderBy("chunk").collect()
+    few = texts.coalesce(1 + vocabulary.total // TASK_TOKENS)
+    parts = few.mapInArrow(learn, kind).repartition("chunk").mapInArrow(average, kind).orderBy("chunk").collect()
     if not parts:
         return start
     flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in parts])
