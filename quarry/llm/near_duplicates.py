@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.spans import (
-    BASE, LOWER, WHITE, mix, prefix_hashes, shingle_hashes, slices, span_hashes, text_bytes, word_spans,
+    BASE, LOWER, WHITE, mix, prefix_hashes, ragged, shingle_hashes, slices, span_hashes, text_bytes, word_spans,
 )
-from quarry.session import checkpoint_root, work_path
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 WORDS = 5
@@ -28,8 +28,8 @@ SIMILARITY = 0.8
 #: and over, so that it weighs twice as much as the rest, once in 200.
 BANDS, ROWS = 24, 4
 
-#: Up to so many leaders of a bucket in a round come from any of its groups.
-ANYWHERE = 64
+#: Texts are compared in blocks of about so many, or so many bytes.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 4 << 20
 
 HASH_BITS = np.uint64(44)  #: of a shingle, beside its row, in a sort key
 
@@ -81,15 +81,41 @@ def band_keys(column: pa.Array, bands: int = BANDS, rows: int = ROWS) -> list[li
     return [k if f else [] for k, f in zip(keys.view(np.int64).tolist(), filled.tolist())]
 
 
-def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """Jaccard similarity of the shingle sets of each pair of texts; 0 if neither has words."""
-    sets = []
-    for column in (a, b):
-        row_of, shingles, _ = shingle_sets(column)
-        sets.append((row_of.astype(np.uint64) << HASH_BITS) | shingles)
-    shared = np.bincount((np.intersect1d(*sets, assume_unique=True) >> HASH_BITS).astype(np.int64), minlength=len(a))
-    total = sum(np.bincount((s >> HASH_BITS).astype(np.int64), minlength=len(a)) for s in sets)
-    return shared / np.maximum(total - shared, 1)
+def alike_rows(
+    texts: pa.Array, blocks: np.ndarray, groups: np.ndarray, leads: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows whose shingle sets have at least this Jaccard similarity.
+
+    ``blocks`` ascend.  Each row that leads is compared with the later rows of its block
+    that are in other groups.  A pair makes two groups one, so a block gives fewer pairs
+    than it has rows, yet connects all that belong together.
+    """
+    row_of, shingles, _ = shingle_sets(texts)
+    values, ids = np.unique(shingles, return_inverse=True)
+    starts = np.searchsorted(row_of, np.arange(len(texts) + 1))
+    sizes, ends = np.diff(starts), np.searchsorted(blocks, blocks, side="right")
+    groups, mine = groups.copy(), np.zeros(len(values), np.int32)
+    pairs = [np.zeros((2, 0), np.int64)]
+    for row in np.flatnonzero(leads):
+        others = row + 1 + np.flatnonzero(groups[row + 1:ends[row]] != groups[row])
+        # Sets of too different sizes can't be alike.
+        bound = np.minimum(sizes[others], sizes[row]) / np.maximum(np.maximum(sizes[others], sizes[row]), 1)
+        others = others[bound >= similarity]
+        if not len(others):
+            continue
+        own = ids[starts[row]:starts[row + 1]]
+        mine[own] = 1
+        n = sizes[others]
+        shared = np.add.reduceat(mine[ids[ragged(starts[others], n)]], np.cumsum(n) - n)
+        mine[own] = 0
+        found = others[shared / (n + sizes[row] - shared) >= similarity]
+        if len(found):
+            joined, first = np.unique(groups[found], return_index=True)
+            pairs.append(np.stack([np.full(len(first), row), found[first]]))
+            later = groups[row + 1:ends[row]]
+            later[np.isin(later, joined)] = groups[row]
+    a, b = np.concatenate(pairs, axis=1)
+    return a, b
 
 
 def text_key(text: Column) -> Column:
@@ -97,33 +123,51 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (columns ``a`` and ``b``, text keys) whose texts are at least so similar."""
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``block`` into pieces that end with a block."""
+    held = None
+    for batch in slices(batches, "text"):
+        batch = batch if held is None else pa.concat_batches([held, batch])
+        blocks = batch.column("block").to_numpy()
+        cut = int(np.searchsorted(blocks, blocks[-1]))
+        if cut:
+            yield batch.slice(0, cut)
+        held = batch.slice(cut)
+    if held is not None:
+        yield held
+
+
+def links_in_blocks(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts of each block: pairs of text keys, ``a`` and ``b``.
+
+    ``rows`` has columns ``block``, ``key``, ``group`` and ``leads``, as in ``alike_rows``.
+    """
 
-    def side(end: str) -> DataFrame:
-        return texts.join(pairs.withColumn("key", F.col(end)), "key").select("a", "b", F.col("text").alias(f"text_{end}"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_blocks(batches):
+            blocks, groups, leads = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "group", "leads"))
+            ends = alike_rows(batch.column("text"), blocks, groups, leads, similarity)
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(e)) for e in ends], ["a", "b"])
 
-    both = side("a").join(side("b"), ["a", "b"])
+    rows = rows.select("block", "key", "group", "leads").join(texts, "key")
+    return rows.repartition("block").sortWithinPartitions("block", F.desc("leads")).mapInArrow(compare, "a binary, b binary")
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_a"):
-            same = similarities(batch.column("text_a"), batch.column("text_b")) >= similarity
-            yield batch.select(["a", "b"]).filter(pa.array(same))
 
-    return both.mapInArrow(check, "a binary, b binary")
+def blocks_for(n: str, n_bytes: str) -> Column:
+    """How many blocks hold so many texts of so many bytes."""
+    return F.ceil(F.greatest(F.col(n) / BLOCK_TEXTS, F.col(n_bytes) / BLOCK_BYTES))
 
 
 def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Groups of different texts that are near-duplicates: columns ``node`` (text key) and ``component``.
 
-    Links are pairs with at least ``similarity``; groups are what links connect.  Any
-    two texts that share a band bucket are compared, unless other links have put them in
-    one group before.  In each round, some texts of every bucket lead: they are compared
-    with all other groups there and then leave it.  A bucket is done when it holds one
-    group.  The first rounds take leaders from anywhere, which links most texts at little
-    cost; later ones take them from outside the largest group, as only those must all
-    lead.  Their number grows eightfold, so rounds stay few.  A large family without
-    links costs all of its pairs.
+    Links are pairs with at least ``similarity``; groups are what links connect.  Any two
+    texts that share a band bucket are compared, unless other links have put them in one
+    group before.  First, each bucket is dealt into blocks, and texts are compared within
+    them; this is all for most buckets, and joins most texts of the large ones.  Then the
+    texts of a large bucket that are outside its largest group meet all others, block by
+    block.  Texts travel once per block, not once per pair.  Only a large family of texts
+    that aren't linked still costs the square of its blocks.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -131,48 +175,51 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(band_keys(batch.column("text")), pa.list_(pa.int64()))], ["key", "bands"])
-
-    signed = texts.mapInArrow(sign, "key binary, bands array<bigint>").dropDuplicates(["key"])
-    members = signed.select("key", F.explode("bands").alias("bucket")).checkpoint()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = members.join(shared, "bucket").checkpoint()
-    involved = members.select("key").distinct()
-    texts = texts.join(involved, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
-    members = members.select("bucket", "key", F.col("key").alias("group"))
-    links = tried = spark.createDataFrame([], "a binary, b binary")
+            bands = pa.array(band_keys(batch.column("text")), pa.list_(pa.int64()))
+            sizes = pa.array(np.diff(text_bytes(batch.column("text"))[1]))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), sizes, bands], ["key", "bytes", "bands"])
+
+    signed = texts.mapInArrow(sign, "key binary, bytes bigint, bands array<bigint>").dropDuplicates(["key"])
+    members = signed.select("key", "bytes", F.explode("bands").alias("bucket")).checkpoint()
+    mark = F.xxhash64("key")
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.bit_xor(mark).alias("x"), F.sum(F.shiftright(mark, 32)).alias("s"))
+        .where("n > 1")
+        .groupBy("n", "bytes", "x", "s").agg(F.min("bucket").alias("bucket"))  # of buckets with the same texts, one will do
+        .select("bucket", blocks_for("n", "bytes").alias("blocks"))
+    )
+    members = members.join(buckets, "bucket").checkpoint()
+    texts = texts.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).checkpoint()
+
+    dealt = F.xxhash64("key", "bucket")
+    block = F.xxhash64("bucket", F.pmod(dealt, "blocks"))
+    links = links_in_blocks(members.select(block.alias("block"), "key", mark.alias("group"), F.lit(True).alias("leads")), texts, similarity)
     groups = connected_components(links)
-    draw = F.xxhash64("key") / 2.0 ** 64 + 0.5  # from 0 to 1; the same in all buckets, which then share pairs
-    leaders = 1
-    while True:
-        sizes = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.min(draw).alias("least"))
-        largest = F.max(F.struct("n", "group")).alias("largest")
-        sizes = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.min("least").alias("least"), largest).where("n > largest.n")
-        if leaders == 1:
-            leads = draw == F.col("least")
-        elif leaders <= ANYWHERE:
-            leads = draw * F.col("n") < leaders
-        else:
-            leads = (F.col("group") != F.col("largest.group")) & (draw * (F.col("n") - F.col("largest.n")) < leaders)
-        members = members.join(sizes, "bucket").select("bucket", "key", "group", leads.alias("leads")).checkpoint()
-        if members.isEmpty():
-            return groups
-        ahead = members.where("leads").select("bucket", F.col("key").alias("leader"), F.col("group").alias("leading"))
-        pairs = members.join(ahead, "bucket").where("group <> leading").select(F.greatest("key", "leader").alias("a"), F.least("key", "leader").alias("b"))
-        path = work_path(spark, "pairs")
-        pairs.distinct().join(tried, ["a", "b"], "left_anti").write.parquet(path)
-        pairs = spark.read.parquet(path)  # of known size: if small, Spark sends the pairs to the texts
-        tried = tried.union(pairs)
-        new = verified(pairs, texts, similarity).checkpoint()
-        members = members.where("not leads").drop("leads")
-        if not new.isEmpty():
-            links = links.union(new)
-            groups = connected_components(links)
-            members = (
-                members.join(groups, F.col("key") == F.col("node"), "left")
-                .select("bucket", "key", F.coalesce("component", "key").alias("group"))
-            )
-        leaders *= 8
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return groups
+
+    large = large.join(groups, F.col("key") == F.col("node"), "left").withColumn("group", F.xxhash64(F.coalesce("component", "key")))
+    outside = (
+        large.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+        .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.max(F.struct("n", "group", "bytes")).alias("largest"))
+        .where("n > largest.n")
+        .select("bucket", F.col("largest.group").alias("largest"), (F.col("n") - F.col("largest.n")).alias("n"), (F.col("bytes") - F.col("largest.bytes")).alias("out"))
+        .select("bucket", "largest", blocks_for("n", "out").alias("lead_blocks"))
+    )
+    large = large.join(outside, "bucket").checkpoint()
+    every = large.select(
+        "bucket", "key", "group", F.lit(False).alias("leads"), F.pmod(dealt, "blocks").alias("block"),
+        F.explode(F.expr("sequence(0, lead_blocks - 1)")).alias("lead_block"),
+    )
+    ahead = large.where("group <> largest").select(
+        "bucket", "key", "group", F.lit(True).alias("leads"), F.pmod(dealt, "lead_blocks").alias("lead_block"),
+        F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"),
+    )
+    rows = every.unionByName(ahead).withColumn("block", F.xxhash64("bucket", "block", "lead_block"))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(links_in_blocks(rows, texts, similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

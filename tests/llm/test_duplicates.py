@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarry.llm.near_duplicates import band_keys, drop_near_duplicates, near_duplicate_classes, prob_minhash, shingle_sets, similarities
+from quarry.llm import near_duplicates
+from quarry.llm.near_duplicates import alike_rows, band_keys, drop_near_duplicates, near_duplicate_classes, prob_minhash, shingle_sets
 from quarry.llm.repeated_bytes import remove_repeated_bytes
 from quarry.llm.repeated_passages import remove_repeated_passages
 
@@ -27,6 +29,15 @@ def edit(text: str, changes: int) -> str:
     return " ".join(words)
 
 
+def shingles_of(text: str | None) -> set[tuple[str, ...]]:
+    words = (text or "").lower().split()
+    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+
+
+def likeness(a: set, b: set) -> float:
+    return len(a & b) / max(len(a | b), 1)
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = np.arange(1, 401, dtype=np.uint64) * np.uint64(7919), np.arange(101, 501, dtype=np.uint64) * np.uint64(7919)
     rows = np.repeat([0, 1], 400)
@@ -34,16 +45,26 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((signature[0] == signature[1]).mean() - 300 / 500) < 0.04
 
 
-def test_similarity_is_jaccard_of_five_word_shingles():
-    a, b = pa.array(["a b c d e f", "one two", None, ""]), pa.array(["A b c d e g", "one  two", None, "x"])
-    assert similarities(a, b).tolist() == [1 / 3, 1, 0, 0]
+@pytest.mark.parametrize("similarity, alike", [(1 / 3, [0, 1]), (0.34, [1]), (1, [1])])
+def test_similarity_is_jaccard_of_five_word_shingles(similarity, alike):
+    pairs = [("a b c d e f", "A b c d e g"), ("one two", "one  two"), (None, None), ("", "x")]
+    texts, blocks = pa.array([t for pair in pairs for t in pair]), np.repeat(np.arange(4), 2)
+    a, b = alike_rows(texts, blocks, np.arange(8), np.ones(8, bool), similarity)
+    assert a.tolist() == [2 * i for i in alike] and b.tolist() == [2 * i + 1 for i in alike]
     assert len(shingle_sets(pa.array(["x y"]))[0]) == 1
 
 
+def test_leading_rows_are_compared_with_other_groups_of_their_block():
+    texts = pa.array(["a b c d e f"] * 7)
+    blocks, groups = np.array([1, 1, 1, 1, 2, 2, 2]), np.array([1, 2, 2, 1, 5, 6, 7])
+    a, b = alike_rows(texts, blocks, groups, np.array([1, 0, 0, 0, 0, 0, 0], bool), 0.8)
+    assert (a.tolist(), b.tolist()) == ([0], [1])
+
+
 def test_texts_that_differ_in_a_much_repeated_block_share_a_band():
     shared = [say(400) for _ in range(200)]
     a, b = (pa.array([f"{text} " + f"{say(40)} " * 50 for text in shared]) for _ in range(2))
-    assert similarities(a, b).min() >= 0.8
+    assert min(likeness(shingles_of(x), shingles_of(y)) for x, y in zip(a.to_pylist(), b.to_pylist())) >= 0.8
     assert np.mean([bool(set(x) & set(y)) for x, y in zip(band_keys(a), band_keys(b))]) > 0.97
 
 
@@ -63,16 +84,18 @@ def test_classes_hold_all_links(spark):
     assert drop_near_duplicates(docs.where("false")).collect() == []
 
 
-def test_links_inside_a_large_family_below_the_threshold(spark):
+@pytest.mark.parametrize("block", [512, 60])  # buckets of one block, and of several
+def test_links_inside_a_large_family_below_the_threshold(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     base = say(200)
     texts = [edit(base, 4) for _ in range(500)]
     texts += [edit(t, 4) for t in texts[:4]]
-    a, b = np.triu_indices(len(texts), 1)
-    column = pa.array(texts)
-    alike = np.concatenate([similarities(column.take(pa.array(a[i:i + 5000])), column.take(pa.array(b[i:i + 5000]))) for i in range(0, len(a), 5000)])
-    want = np.arange(len(texts))
-    for x, y in zip(a[alike >= 0.8], b[alike >= 0.8]):
-        want[want == max(want[x], want[y])] = min(want[x], want[y])
+    sets = [shingles_of(t) for t in texts]
+    want, alike = np.arange(len(texts)), []
+    for x, y in itertools.combinations(range(len(texts)), 2):
+        alike.append(likeness(sets[x], sets[y]))
+        if alike[-1] >= 0.8:
+            want[want == max(want[x], want[y])] = min(want[x], want[y])
     assert 4 <= len(texts) - len(set(want)) < 50 and np.median(alike) > 0.6
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == dict(enumerate(want.tolist()))
