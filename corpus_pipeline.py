@@ -45,11 +45,16 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of every document, their number, and the checksum of the bytes they decode to."""
+    """Add the token ids of every document, their number, and the checksum of the bytes they decode to.
+
+    The ids are written before they are decoded, so a task needs one Python worker at a time.
+    """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     tokenizer = tokenizer_from_ranks(ranks)
     encoded = encode_texts(docs, tokenizer, checksum="ids_sha256").withColumn("n_tokens", F.size("ids"))
-    return decode_ids(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    path = work_path(spark, "corpus-ids")
+    encoded.write.parquet(path)
+    return decode_ids(spark.read.parquet(path), tokenizer).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
