@@ -2,9 +2,9 @@
 
 A row is valid when its ORDERDATE reads strictly as ``M/d/yyyy H:mm`` and its
 quantity and unit price are present and above 0.  Invalid rows go to a
-quarantine table with a reason, partitioned by batch and drop file; a re-run
-rewrites only what the same batch wrote before, so it neither loses nor doubles rows.  Valid rows are merged
-into the clean table keyed by (ORDERNUMBER, ORDERLINENUMBER); a line re-sent
+quarantine table with a reason, partitioned by batch; a re-run replaces only
+what the same batch wrote before for the same drop files, so it neither loses
+nor doubles rows.  Valid rows are merged into the clean table keyed by (ORDERNUMBER, ORDERLINENUMBER); a line re-sent
 in a later drop file (greater SOURCE_FILE) replaces the earlier one.
 
 The clean table is laid out in ranges of ``orders_per_bucket`` order numbers.
@@ -16,13 +16,15 @@ those ranges are rewritten.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import TOTAL_TYPE, line_amount, total
 from quarry.operators.upsert import latest_per_key, merge_latest, read_latest_table, read_summary
-from quarry.session import work_path
+from quarry.operators.versions import folder_names
+from quarry.session import checkpoint_root, work_path
 from quarry.sources.delimited import read_order_line_files, with_order_ts
 from quarry.sources.tables import read_table
 
@@ -69,6 +71,28 @@ def order_range_bucket(orders_per_bucket: int = ORDERS_PER_BUCKET):
     return F.floor(F.col("ORDERNUMBER") / F.lit(orders_per_bucket))
 
 
+def quarantine_rows(rejected: DataFrame, quarantine_path: str, batch: str) -> None:
+    """Put rejected rows into the ``batch`` of the quarantine table, in place of its former rows of the same drop files.
+
+    A batch is one folder however many drop files it has, since small deliveries come by the thousand.
+    """
+    spark = rejected.sparkSession
+    rows = rejected
+    checkpoint_root(spark)
+    for name in folder_names(spark, quarantine_path):
+        if unquote(name) == f"batch={batch or '__HIVE_DEFAULT_PARTITION__'}":
+            rejected = rejected.checkpoint()
+            former = spark.read.schema(rejected.schema).parquet(f"{quarantine_path}/{name}")
+            again = rejected.select(F.col("SOURCE_FILE").alias("_again")).distinct()
+            rows = rejected.unionByName(former.join(again, F.col("SOURCE_FILE").eqNullSafe(F.col("_again")), "left_anti"))
+    (
+        rows.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(quarantine_path)
+    )
+
+
 def ingest_batch(
     lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET, batch: str = "",
     order: Sequence[str] = ("SOURCE_FILE",), **options,
@@ -79,13 +103,7 @@ def ingest_batch(
     rows the greatest by ``order`` stays; ``options`` go to ``merge_latest``.
     """
     checked = with_rejection_reason(lines)
-    rejected = checked.where(F.col("reason").isNotNull()).withColumn("batch", F.lit(batch))
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "SOURCE_FILE")
-        .parquet(quarantine_path)
-    )
+    quarantine_rows(checked.where(F.col("reason").isNotNull()), quarantine_path, batch)
     merge_latest(clean_rows(checked), clean_path, KEYS, order, bucket=order_range_bucket(orders_per_bucket), **options)
 
 

@@ -197,3 +197,16 @@ def test_rejected_rows_of_a_file_in_two_batches_are_all_kept(spark, data_root):
     for number in (0, 1, 1):  # the second batch is replayed
         ingest.ingest_batch(parts[number], clean, quarantine, batch=str(number))
     assert spark.read.parquet(quarantine).count() == parts[0].count() + parts[1].count() > 0
+
+
+def test_quarantine_holds_a_batch_in_one_folder_and_replaces_only_files_that_come_again(spark, data_root):
+    lines = spark.read.parquet(f"{table_dirs(data_root, ('sf0.001',))[0]}/order_lines.parquet").limit(300)
+    number = F.pmod(F.xxhash64("ORDERNUMBER", "ORDERLINENUMBER"), F.lit(30))
+    lines = lines.withColumn("SOURCE_FILE", F.format_string("made-up-%02d", number)).withColumn("QUANTITYORDERED", F.lit(0)).checkpoint()
+    clean, quarantine = work_path(spark, "clean"), work_path(spark, "quarantine")
+    ingest.ingest_batch(lines, clean, quarantine, batch="day/1")
+    ingest.ingest_batch(lines.where("SOURCE_FILE < 'made-up-10'").withColumn("STATUS", F.lit("again")), clean, quarantine, batch="day/1")
+    kept = spark.read.parquet(quarantine)
+    assert len([name for name in versions.folder_names(spark, quarantine) if "=" in name]) == 1
+    assert sorted(r[0] for r in kept.select("SOURCE_FILE").collect()) == sorted(r[0] for r in lines.select("SOURCE_FILE").collect())
+    assert kept.where("(STATUS = 'again') != (SOURCE_FILE < 'made-up-10')").count() == 0
