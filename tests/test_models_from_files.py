@@ -78,6 +78,13 @@ def test_the_number_of_clusters_is_chosen(spark, data_root, tmp_path):
     assert sum(r.n_points * r.fatal_share for r in found) == pytest.approx(fatal)
 
 
+def test_fits_do_not_parse_the_point_files_again(spark, tmp_path):
+    rows = [(str(i % 5 * 0.2), str(i % 5 * 3 % 5 + 1 + i % 7 * 0.01), "Fatal") for i in range(100)]  # made-up points
+    spark.createDataFrame(rows, "a string, b string, LABEL string").write.options(header="true").csv(str(tmp_path / "points"))
+    found = clustering.cluster_point_files(spark, str(tmp_path / "points"), str(tmp_path / "rejected"))
+    assert found.inputFiles() == [] and found.count() == 5
+
+
 def test_risk_ignores_the_labels_at_the_same_place(spark, data_root):
     folder = table_dirs(data_root, ("sf0.01",))[0]
     kept, _ = clustering.split_clean_points(spark.read.parquet(f"{folder}/points2d_raw.parquet"))
