@@ -15,7 +15,7 @@ def test_sweep_shares_its_passes_between_numbers_of_clusters(spark):
     sweep = {r.k: r.silhouette for r in clustering.silhouette_sweep(points, ["a", "b"], 2, 13).collect()}
     jobs = set(sc.statusTracker().getJobIdsForGroup(None)) - before
     assert max(sweep, key=sweep.get) == 5
-    assert len(jobs) < 100  # a fit for each number and start takes over a thousand
+    assert len(jobs) < 100  # with a fit for each number and start, there were more
 
 
 def test_silhouettes_by_definition():
