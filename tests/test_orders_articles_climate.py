@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +85,24 @@ def test_related_articles_in_any_number_of_blocks(spark, block_weights):
     assert found["a", 1][0] == "b" and found["a", 1][1] == found["a", 2][1] and found["a", 2][0] == "c"
     assert found["d", 1][0] == "e" and ("d", 2) not in found and not {("f", 1), ("g", 1)} & set(found)
     assert articles.related_articles(lines.where("false")).collect() == []
+
+
+def test_similarities_of_common_and_rare_words_in_slices(monkeypatch):
+    monkeypatch.setattr(articles, "CELLS", 100)
+    rng = np.random.default_rng(1)
+    chance = np.repeat([0.9, 0.4, 0.1, 0.02], 30)  # from words of nearly every article to rare ones
+    weights = np.where(rng.random((70, 120)) < chance, rng.integers(1, 4, (70, 120)), 0)
+    weights = weights / np.linalg.norm(weights, axis=1)[:, None]
+    words = np.r_[0:60, -60:0]  # common words are numbered from 0, others lie below
+    names = [f"{i:02}" for i in range(70)]
+    table = pa.table({"doc": names, "words": [words[w > 0] for w in weights], "weights": [w[w > 0] for w in weights]})
+    likeness = np.round(weights @ weights.T, 6)
+
+    def expected(docs, others):
+        return {(names[i], names[j], likeness[i, j]) for i in docs for j in sorted(set(others) - {i}, key=lambda j: (-likeness[i, j], j))[:3]}
+
+    def found(*sides):
+        return {tuple(row.values()) for row in articles.most_similar(*sides, 3).to_pylist()}
+
+    assert found(table, None) == expected(range(70), range(70))
+    assert found(table[:40], table[40:]) == expected(range(40), range(40, 70)) | expected(range(40, 70), range(40))
