@@ -1,9 +1,10 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 The chance of a word is that of its class times those of the branches that lead to it in
-the tree of its class.  Each is a softmax over weights of the words before it: single ones,
-a pair, and ones with gaps, hashed into buckets whose number follows the vocabulary.
-Frequent words hang near the root.  Every task improves the weights by gradient steps on
+the tree of its class.  Each is found by halving the choices until one is left, and every
+halving follows weights of the words before it: single ones, a pair, and ones with gaps,
+hashed into buckets whose number follows the vocabulary.  So a word takes a few weights,
+not one for every class and branch.  Frequent words hang near the root.  Every task improves the weights by gradient steps on
 its share of the corpus; the results are averaged.  Words seen too seldom to learn where
 they stand share a leaf of their class and are told apart by their counts.
 """
@@ -33,6 +34,8 @@ KNOWN = 200_000
 BATCH = 8192
 #: Tokens that a task learns from, about: enough that its weights are small beside them.
 TASK_TOKENS = 2_000_000
+#: Size of the first gradient steps, and tokens after which a task's steps have shrunk by a factor of sqrt(2).
+RATE, SETTLED = 0.3, 500_000
 #: The token that ends every text, and stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 CHUNKS = 64
@@ -93,55 +96,78 @@ def known_tokens(vocabulary: Vocabulary, tokens: np.ndarray, kinds: np.ndarray)
     return np.where(found, vocabulary.counts[at], 0), np.where(found, vocabulary.leaves[at], others)
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+def halvings(choices: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The steps that halve ``width`` choices until one is left: number of each step (1 to ``width`` - 1), and whether it goes right."""
+    down = np.arange(width.bit_length() - 1, 0, -1)[:, None]
+    return (choices + width) >> down, (choices + width) >> (down - 1) & 1
 
 
-def class_chances(model: Model, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of every class after each history, and the weights' rows that were used."""
-    used = (hashed % np.uint64(len(model.classes))).astype(np.uint16)
-    return softmax(model.class_bias + sum(model.classes[u] for u in used)), used
+def leanings(bias: np.ndarray) -> np.ndarray:
+    """Log odds that each halving goes right, from the logarithms of how large the choices are."""
+    sizes, out = np.exp(bias.astype(np.float64)), np.zeros(bias.shape)
+    while (steps := sizes.shape[1] // 2):
+        halves = sizes.reshape(-1, steps, 2)
+        out[:, steps:2 * steps] = np.log(halves[:, :, 1]) - np.log(halves[:, :, 0])
+        sizes = halves.sum(axis=2)
+    return out.astype(np.float32)
 
 
-def branch_chances(model: Model, hashed: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of every branch of the ``nodes`` after each history, and the weights' rows that were used.
+def decisions(model: Model, hashed: np.ndarray, kinds: np.ndarray, paths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of the classes, then of the branches: the weights' rows for each feature, number and direction of every step, row of its bias, and token.
 
-    Features are the last word, the one before it, and both as a pair.
+    Features of a branch are the last word, the one before it, and both as a pair.
     """
+    used = (hashed & np.uint64(len(model.classes) - 1)).astype(np.int64)
+    yield used, *halvings(kinds, CLASSES), np.zeros(len(kinds), np.int64), np.arange(len(kinds))
+    token, level = np.nonzero(paths >= 0)
+    path = paths[token, level].astype(np.int64)
+    nodes = path // BRANCHES
     salt = nodes.astype(np.uint64) * np.uint64(BASE)
-    used = (((hashed[[0, 1, 3]] ^ salt) * np.uint64(BASE) >> np.uint64(32)) % np.uint64(len(model.nodes))).astype(np.int32)
-    return softmax(model.node_bias[nodes] + sum(model.nodes[u] for u in used)), used
+    used = ((hashed[[0, 1, 3]][:, token] ^ salt) * np.uint64(BASE) >> np.uint64(32)) & np.uint64(len(model.nodes) - 1)
+    yield used.astype(np.int64), *halvings(path - nodes * BRANCHES, BRANCHES), nodes, token
 
 
-def add_rows(target: np.ndarray, index: np.ndarray, rows: np.ndarray, seen: np.ndarray, rate: float) -> None:
-    """One AdaGrad step: sum the rows by index and move the target rows, each by its own pace."""
-    order = np.argsort(index, kind="stable")
-    index = index[order]
-    first = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
-    slope = np.add.reduceat(rows[order], first, axis=0)
-    at = index[first]
-    pace = seen[at] + slope * slope
-    seen[at] = pace
-    target[at] += rate * slope / np.sqrt(pace)
+def log_odds(weights: np.ndarray, lean: np.ndarray, used: np.ndarray, steps: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds that each step goes right, and where the weights stand that say so."""
+    width = weights.shape[1]
+    at = (used * width)[:, None] + steps
+    score = lean.ravel()[nodes * width + steps]
+    for feature in at:
+        score += weights.ravel()[feature]
+    return score, at
 
 
-def improve(model: Model, paces: Model, tokens: np.ndarray, kinds: np.ndarray, paths: np.ndarray, rows: np.ndarray, rate: float = 0.3) -> None:
-    """Gradient steps over a stretch of the corpus, in place."""
-    hashed = history(tokens, rows)
+def put_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """``table[at] = rows``, with each row moved as one value, which takes a quarter of the time."""
+    row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    np.put(table.view(row), at, rows.view(row))
+
+
+def improve(model: Model, paces: Model, tokens: np.ndarray, kinds: np.ndarray, paths: np.ndarray, rows: np.ndarray, rate: float = RATE) -> None:
+    """Gradient steps (AdaGrad) over a stretch of the corpus, in place."""
+    hashed, leans = history(tokens, rows), (leanings(model.class_bias[None]), leanings(model.node_bias))
+    tables = [(model.classes, paces.classes), (model.nodes, paces.nodes)]
+    places = [np.empty(len(weights), np.int64) for weights, _ in tables]
     for a in range(0, len(tokens), BATCH):
         here = slice(a, a + BATCH)
-        token, level = np.nonzero(paths[here] >= 0)
-        nodes, branches = np.divmod(paths[here][token, level], BRANCHES)
-        for (chances, used), right, weights, seen in (
-            (class_chances(model, hashed[:, here]), kinds[here], model.classes, paces.classes),
-            (branch_chances(model, hashed[:, here][:, token], nodes), branches, model.nodes, paces.nodes),
-        ):
-            np.negative(chances, out=chances)
-            chances[np.arange(len(right)), right] += 1
-            for u in used:
-                add_rows(weights, u, chances, seen, rate)
+        for (used, steps, right, nodes, _), lean, (weights, seen), place in zip(decisions(model, hashed[:, here], kinds[here], paths[here]), leans, tables, places):
+            # The rows in use are copied side by side, which is much faster than to look up single weights all over the table.
+            flat = used.ravel()
+            place[flat] = np.arange(len(flat))
+            own = flat[place[flat] == np.arange(len(flat))]
+            place[own] = np.arange(len(own))
+            near, pace = weights.take(own, axis=0), seen.take(own, axis=0)
+            score, at = log_odds(near, lean, place[used], steps, nodes)
+            error = (right - 1 / (1 + np.exp(-score))).astype(np.float32).ravel()
+            slope = np.zeros_like(near)
+            for feature in at:
+                np.add.at(slope.ravel(), feature.ravel(), error)
+            pace += slope * slope
+            slope *= rate
+            slope /= np.sqrt(pace)
+            near += slope
+            put_rows(weights, own, near)
+            put_rows(seen, own, pace)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -223,7 +249,7 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
         paces, seen = Model(*(np.full_like(w, 1.0) for w in model)), 0
         for batch in slices(batches, "text", size=SMALL_BYTES):
             tokens, kinds, rows = token_stream(batch.column("text"))
-            improve(model, paces, tokens, kinds, known.paths[known_tokens(known, tokens, kinds)[1]], rows)
+            improve(model, paces, tokens, kinds, known.paths[known_tokens(known, tokens, kinds)[1]], rows, RATE / np.sqrt(1 + seen / SETTLED))
             seen += len(tokens)
         if seen:
             flat = np.concatenate([model.classes.ravel(), model.nodes.ravel()]).reshape(CHUNKS, -1)
@@ -253,15 +279,16 @@ def fit_model(texts: DataFrame, vocabulary: Vocabulary) -> Model:
 
 def log_chances(model: Model, tokens: np.ndarray, kinds: np.ndarray, paths: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """log10 chance of the class and of all branches to the leaf of every token."""
-    hashed, log = history(tokens, rows), np.empty(len(tokens))
+    hashed, log = history(tokens, rows), np.zeros(len(tokens))
+    leans = leanings(model.class_bias[None]), leanings(model.node_bias)
     for a in range(0, len(tokens), BATCH):
         here = slice(a, a + BATCH)
-        token, level = np.nonzero(paths[here] >= 0)
-        nodes, branches = np.divmod(paths[here][token, level], BRANCHES)
-        classes, _ = class_chances(model, hashed[:, here])
-        chances, _ = branch_chances(model, hashed[:, here][:, token], nodes)
-        branch = np.log10(chances[np.arange(len(token)), branches])
-        log[here] = np.log10(classes[np.arange(len(classes)), kinds[here]]) + np.bincount(token, branch, len(classes))
+        for (used, steps, right, nodes, token), lean, weights in zip(decisions(model, hashed[:, here], kinds[here], paths[here]), leans, (model.classes, model.nodes)):
+            score, _ = log_odds(weights, lean, used, steps, nodes)
+            against = np.where(right, -score, score)
+            # log(1 + exp(x)), also where exp(x) is too large
+            chance = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+            log[here] -= np.bincount(token, chance.sum(axis=0), len(log[here])) / np.log(10)
     return log
 
 

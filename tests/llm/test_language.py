@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import language_id
 from quarry.llm.language_id import document_languages, fit_field, fit_languages, identify_languages, keep_identified, profiles
-from quarry.llm.language_model import BRANCHES, CLASSES, Model, document_scores, log_chances, score_texts, tree_paths
+from quarry.llm.language_model import BRANCHES, CLASSES, Model, document_scores, improve, log_chances, score_texts, tree_paths
 
 
 def test_profiles_equal_enumeration_of_all_labellings():
@@ -123,6 +123,15 @@ def test_chances_of_all_words_after_a_context_sum_to_one(words):
     assert (10 ** log[2::3]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_a_word_moves_few_weights():
+    paths, sizes = tree_paths(np.append(np.full(40, 5), np.arange(CLASSES)), np.ones(40 + CLASSES))
+    model = Model(*(np.zeros(shape, np.float32) for shape in [(1 << 14, CLASSES), (CLASSES,), (1 << 12, BRANCHES)]), np.log(np.maximum(sizes, 1e-9)).astype(np.float32))
+    paces = Model(*(np.ones_like(w) for w in model))
+    improve(model, paces, np.array([7], np.uint64), np.array([5]), paths[:1], np.array([0, 1]))
+    moved = np.count_nonzero(model.classes, axis=1)
+    assert 0 < moved.max() <= 6 and 0 < np.count_nonzero(model.nodes, axis=1).max() <= 5  # 64 classes and 32 branches, halved
+
+
 def test_words_follow_their_context(spark):
     rng = random.Random(3)
     names = ["q%03d" % i for i in range(300)]  # one class, each word always followed by the same other one
