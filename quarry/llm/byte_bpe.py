@@ -31,8 +31,6 @@ MAYBE_WHITE_2, MAYBE_WHITE_3 = [0xC2], [0xE1, 0xE2, 0xE3]
 #: Ids decoded at once.
 DECODED_IDS = 1 << 18
 
-_cache: dict[str, ChunkCache] = {}
-
 
 def byte_characters() -> list[str]:
     """The character for each byte: itself if it prints, else the next unused one from 256 on."""
@@ -88,14 +86,11 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def chunk_cache(tokenizer: str) -> ChunkCache:
-    """This worker's cache for a tokenizer; only the last tokenizer's is kept."""
-    if tokenizer not in _cache:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        loaded = Tokenizer.from_str(tokenizer)
-        loaded.encode_special_tokens = True
-        _cache.clear()
-        _cache[tokenizer] = ChunkCache(lambda texts: [e.ids for e in loaded.encode_batch_fast(texts, add_special_tokens=False)])
-    return _cache[tokenizer]
+    """A cache for one task.  Workers outlive their tasks, so one kept for the next would take memory from whatever runs there."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+    loaded = Tokenizer.from_str(tokenizer)
+    loaded.encode_special_tokens = True
+    return ChunkCache(lambda texts: [e.ids for e in loaded.encode_batch_fast(texts, add_special_tokens=False)])
 
 
 def encode_texts(

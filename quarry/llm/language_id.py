@@ -67,7 +67,9 @@ def emissions(buckets: np.ndarray, firsts: np.ndarray, weights: np.ndarray) -> n
     if not len(firsts):
         return np.ones((0, weights.shape[1]))
     counts = np.diff(np.append(firsts, len(buckets)))
-    scores = np.add.reduceat(weights[buckets], firsts, axis=0) / np.sqrt(counts)[:, None]
+    # A language at a time: the weights of all features at once would take several times the text's memory.
+    sums = np.stack([np.add.reduceat(own[buckets], firsts) for own in np.ascontiguousarray(weights.T)], axis=1)
+    scores = sums / np.sqrt(counts)[:, None]
     return np.exp(scores - scores.max(axis=1, keepdims=True))
 
 
@@ -228,9 +230,11 @@ def keep_identified(docs: DataFrame, text: str = "text", language: str = "lang",
     field = fit_languages(docs, text, language)
     if not field.languages:
         return docs.where(docs[text].rlike(r"\p{L}"))
-    packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs[text].alias("text"))
-    found = identify_languages(packed, field)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("document.*")
+    # Texts are most of the data, so they travel to the workers once: beside the other columns, not also among them.
+    others = [c for c in docs.columns if c != text]
+    packed = docs.select(F.struct(*[docs[c] for c in others]).alias("document"), docs[text].alias("text"))
+    found = identify_languages(packed, field).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    return found.select(*[(F.col("text") if c == text else F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,6 +70,15 @@ def test_unlabelled_documents_with_letters_are_kept(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_texts_travel_to_the_workers_once(spark):
+    docs = spark.createDataFrame([(1, "one text", "en", 0.5), (2, "un texte", "fr", 0.5)], "doc_id int, text string, lang string, score double")
+    kept = keep_identified(docs, least=0.0)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect())) and kept.columns == docs.columns
+    plan = kept._jdf.queryExecution().analyzed().toString()
+    packed = re.search(r"struct\((.*?)\) AS document", plan)[1]
+    assert "doc_id" in packed and "text" not in packed
+
+
 def test_features_found_in_pieces_are_the_same(monkeypatch):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["one", "два", "x1", "-", "été"], k=rng.randint(0, 30))) for _ in range(60)] + ["", "?"]

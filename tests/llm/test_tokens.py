@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import encode
 from quarry.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks, token_round_trip, tokenizer_from_ranks
-from quarry.llm import chunk_cache, piece_bpe
+from quarry.llm import byte_bpe, chunk_cache, piece_bpe
 from quarry.llm.token_files import add_checksum, document_token_index, read_token_files, write_token_files
 from quarry.session import work_path
 
@@ -53,6 +54,13 @@ def test_byte_bpe_matches_tiktoken_and_decodes(spark, texts, ranks):
         assert row.at == direct.decode_with_offsets(row.ids)[1]
 
 
+def test_a_worker_keeps_no_tokens_of_past_tasks(ranks):
+    cache = byte_bpe.chunk_cache(tokenizer_from_ranks(ranks))
+    gone = weakref.ref(cache)
+    del cache
+    assert gone() is None
+
+
 def test_pieces_match_sentencepiece_and_decode(spark, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
