order_lines_ingest: a batch of drop files is parsed once for both tables

Symptom: each batch parsed its drop files and their dates once for the quarantine table and again for the clean table.
Evidence: over 2.4 million lines the two loads scanned the CSV files four times, 7.2 million rows; 20.8 million rows were read in all, at 2703 JVM CPU seconds a GB, with 649 MB shuffled.
Fix: checked rows are checkpointed once and both tables are made from them; valid rows are stored without the columns that only the quarantine table keeps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1765 -> 1385 s, shuffle 6.78 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 16.66 -> 9.06 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8260 -> 6419 s, shuffle 40.85 -> 40.85 GB, spill 0.00 -> 0.00 GB, read 100.37 -> 54.62 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1601 -> 1422 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 16.71 -> 9.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,7 +25,7 @@ from quarry.functions.money import TOTAL_TYPE, line_amount, total
 from quarry.operators.upsert import latest_per_key, merge_latest, read_latest_table, read_summary
 from quarry.operators.versions import folder_names
 from quarry.session import checkpoint_root, work_path
-from quarry.sources.delimited import read_order_line_files, with_order_ts
+from quarry.sources.delimited import ORDER_LINE_SCHEMA, read_order_line_files, with_order_ts
 from quarry.sources.tables import read_table
 
 KEYS = ["ORDERNUMBER", "ORDERLINENUMBER"]
@@ -93,6 +93,16 @@ def quarantine_rows(rejected: DataFrame, quarantine_path: str, batch: str) -> No
     )
 
 
+def stored_rows(checked: DataFrame) -> DataFrame:
+    """Checked rows in the checkpoint folder, so that several jobs read them and the drop files are parsed once.
+
+    Valid rows are stored without the columns that only the quarantine table keeps.
+    """
+    checkpoint_root(checked.sparkSession)
+    rejected_only = [c for c in ORDER_LINE_SCHEMA.names if c in checked.columns and c not in CLEAN_COLUMNS]
+    return checked.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in rejected_only}).checkpoint()
+
+
 def ingest_batch(
     lines: DataFrame, clean_path: str, quarantine_path: str, orders_per_bucket: int = ORDERS_PER_BUCKET, batch: str = "",
     order: Sequence[str] = ("SOURCE_FILE",), **options,
@@ -102,7 +112,7 @@ def ingest_batch(
     ``batch`` names this load: the same name again replaces its rejected rows.  Of a line's
     rows the greatest by ``order`` stays; ``options`` go to ``merge_latest``.
     """
-    checked = with_rejection_reason(lines)
+    checked = stored_rows(with_rejection_reason(lines))
     quarantine_rows(checked.where(F.col("reason").isNotNull()), quarantine_path, batch)
     merge_latest(clean_rows(checked), clean_path, KEYS, order, bucket=order_range_bucket(orders_per_bucket), **options)
 

@@ -210,3 +210,22 @@ def test_quarantine_holds_a_batch_in_one_folder_and_replaces_only_files_that_com
     assert len([name for name in versions.folder_names(spark, quarantine) if "=" in name]) == 1
     assert sorted(r[0] for r in kept.select("SOURCE_FILE").collect()) == sorted(r[0] for r in lines.select("SOURCE_FILE").collect())
     assert kept.where("(STATUS = 'again') != (SOURCE_FILE < 'made-up-10')").count() == 0
+
+
+def test_a_batch_computes_its_rows_once_for_both_tables(spark, data_root):
+    lines = spark.read.parquet(f"{table_dirs(data_root, ('odd',))[0]}/order_lines.parquet").limit(300).checkpoint()
+    clean, quarantine, computed = work_path(spark, "clean"), work_path(spark, "quarantine"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(date):
+        computed.add(1)
+        return date
+
+    for times in (1, 2):  # the second batch finds a clean table and its own rejected rows
+        ingest.ingest_batch(lines.withColumn("ORDERDATE", counted("ORDERDATE")), clean, quarantine, batch="a")
+        assert computed.value == times * lines.count()
+    rejected = ingest.with_rejection_reason(lines).where("reason is not null")
+    kept = spark.read.parquet(quarantine).select(*rejected.columns)
+    assert rejected.count() > 0 and kept.exceptAll(rejected).count() == 0 and rejected.exceptAll(kept).count() == 0
+    current, want = ingest.read_clean_table(spark, clean), ingest.current_lines(lines)
+    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
