live_order_lines_ingest: a batch is stored once, also when the clean table exists

Symptom: each batch was checkpointed once as checked rows and a second time, as the latest row of each order line, before it was merged into an existing clean table.
Evidence: over 2.4 million lines in three batches, Spark's event log shows a shuffle stage that only writes that second copy for every batch but the first; 0.76 GB of disk was used while it ran.
Fix: merge_latest reads updates that come from a checkpoint where they are, and finds the latest rows in the same job that merges them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1499 -> 1310 s, shuffle 5.00 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 6.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7062 -> 5363 s, shuffle 29.55 -> 29.38 GB, spill 0.00 -> 0.00 GB, read 68.20 -> 37.62 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1450 -> 1340 s, shuffle 5.09 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 6.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -56,6 +56,7 @@ def merge_latest(
     spread: int = 16,
     keep: int | None = KEPT,
     summarise: Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame] | None = None,
+    stored: bool = False,
 ) -> Version:
     """Upsert ``updates`` into the table at ``path``, latest row per key winning; returns the new version.
 
@@ -68,6 +69,9 @@ def merge_latest(
 
     ``summarise(before, after, summary)`` gets the touched buckets' rows before and
     after the merge and the last summary; its rows are published with the version.
+
+    A merge into an existing table reads the updates twice and checkpoints them for that;
+    ``stored`` says that they come from a checkpoint already.
     """
     spark = updates.sparkSession
     if bucket is None:
@@ -75,11 +79,12 @@ def merge_latest(
     bucket = bucket.cast("int")
     columns = updates.columns
     current = read_version(spark, path)
-    updates = latest_per_key(updates, keys, order)  # combines re-sent rows inside each task
+    latest = latest_per_key(updates, keys, order)  # combines re-sent rows inside each task
     before = updates.limit(0)
     if current.parts:
-        checkpoint_root(spark)
-        updates = updates.checkpoint()
+        if not stored:
+            checkpoint_root(spark)
+            updates = latest = latest.checkpoint()
         # One small number for each touched bucket, as many as the version's own file holds at most.
         touched = [str(r[0]) for r in updates.select(bucket).distinct().collect()]
         if not touched and summarise is None:
@@ -89,7 +94,7 @@ def merge_latest(
     # `_part` depends only on the key, so grouping by it as well changes no group but lets the
     # aggregate reuse the (bucket, part) partitioning: one shuffle, at most `spread` files per bucket.
     part = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(spread)).cast("int")
-    staged = before.unionByName(updates).withColumn(BUCKET, bucket).withColumn("_part", part)
+    staged = before.unionByName(latest).withColumn(BUCKET, bucket).withColumn("_part", part)
     merged = latest_per_key(staged.repartition(BUCKET, "_part"), [*keys, BUCKET, "_part"], order).drop("_part")
     folder = new_folder()
     merged.write.partitionBy(BUCKET).parquet(f"{path}/{folder}")

@@ -114,7 +114,9 @@ def ingest_batch(
     """
     checked = stored_rows(with_rejection_reason(lines))
     quarantine_rows(checked.where(F.col("reason").isNotNull()), quarantine_path, batch)
-    merge_latest(clean_rows(checked), clean_path, KEYS, order, bucket=order_range_bucket(orders_per_bucket), **options)
+    merge_latest(
+        clean_rows(checked), clean_path, KEYS, order, bucket=order_range_bucket(orders_per_bucket), stored=True, **options
+    )
 
 
 def ingest_order_line_files(

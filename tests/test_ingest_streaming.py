@@ -10,7 +10,7 @@ from quarry.operators import versions
 from quarry.operators.upsert import merge_latest, read_latest_table
 from quarry.operators.versions import latest_snapshot
 from quarry.plans import ingest, ingest_sql, revenue, sales, text
-from quarry.session import work_path
+from quarry.session import checkpoint_root, work_path
 from quarry.sources.delimited import DROP_FILE_OPTIONS, order_line_stream
 from quarry.streaming.counts import read_word_counts, read_yearly_totals, start_word_counts, start_yearly_totals
 from quarry.streaming.ingest import read_order_status, start_order_line_ingest, start_order_status
@@ -229,3 +229,15 @@ def test_a_batch_computes_its_rows_once_for_both_tables(spark, data_root):
     assert rejected.count() > 0 and kept.exceptAll(rejected).count() == 0 and rejected.exceptAll(kept).count() == 0
     current, want = ingest.read_clean_table(spark, clean), ingest.current_lines(lines)
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_a_batch_is_stored_once_also_when_the_clean_table_exists(spark, data_root):
+    lines = spark.read.parquet(f"{table_dirs(data_root, ('odd',))[0]}/order_lines.parquet").limit(300).checkpoint()
+    clean, quarantine = work_path(spark, "clean"), work_path(spark, "quarantine")
+    checkpoints = lambda: [name for name in versions.folder_names(spark, checkpoint_root(spark)) if name.startswith("rdd-")]
+    for batch in ("a", "b"):
+        earlier = len(checkpoints())
+        ingest.ingest_batch(lines, clean, quarantine, batch=batch)
+        assert len(checkpoints()) == earlier + 1
+    current, want = ingest.read_clean_table(spark, clean), ingest.current_lines(lines)
+    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
